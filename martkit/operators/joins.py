@@ -54,14 +54,17 @@ def keys_not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
 
 
 def flag_keys(df: DataFrame, key: str, keys: DataFrame, flag: str,
-              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: whether the row's ``key`` is among ``keys`` (one column, distinct).
 
-    ``keys`` is broadcast when its size is within bound; otherwise a shuffle left join is used,
-    in which adaptive execution can split a skewed partition of ``df``.
+    With ``max_rows``, ``keys`` is broadcast when it has at most that many rows (pass a
+    materialized frame, so the check does not recompute it). Otherwise the join is left to Spark:
+    adaptive execution broadcasts ``keys`` once it has measured it small, and can split a skewed
+    partition of ``df``, which is on the splittable (left) side of the outer join.
     """
-    k = bounded_broadcast(keys.select(F.col(key).alias("__flag_key")).withColumn("__hit", F.lit(True)),
-                          max_rows)
+    k = keys.select(F.col(key).alias("__flag_key")).withColumn("__hit", F.lit(True))
+    if max_rows is not None:
+        k = bounded_broadcast(k, max_rows)
     joined = df.join(k, df[key] == k["__flag_key"], "left")
     return joined.select(*[df[c] for c in df.columns], F.coalesce(k["__hit"], F.lit(False)).alias(flag))
 

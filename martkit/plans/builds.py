@@ -161,3 +161,45 @@ def monthly_segment_sales(spark: SparkSession, source_root: str, root: str | Non
                           run_ts=None) -> DataFrame:
     """Per month and value segment: active customers, orders and sales of the summary."""
     return models.monthly_segment_sales(customer_sales_summary_build(spark, source_root, root, run_ts))
+
+
+MART_NAMES = ("dim_customers", "dim_products", "fact_orders", "customer_sales_summary")
+
+
+def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
+                environment: str = "lakehouse") -> dict[str, DataFrame]:
+    """Load the lookups, publish the staging views and store the four marts.
+
+    Returns every checked table by name: the sources, the staging models, the intermediate
+    metrics and the stored marts read back.
+    """
+    from martkit.plans.checks import lazy_models  # the check bindings name these tables
+    seed_load(spark, source_root, root)
+    lookups = read_lookups(spark, root)
+    s = read_sources(spark, source_root)
+    models.stg_customers(s["customers"], environment)
+    models.stg_orders(s["retail_orders"], environment)
+    models.stg_products(s["products"], environment)
+    store_dim_customers(spark, s["customers"], s["retail_orders"], lookups["region_codes"], root, run_ts)
+    store_fact_orders(spark, s["retail_orders"], root, run_ts)
+    store_dim_products(spark, s["products"], lookups["product_categories"], root, run_ts)
+    store_customer_sales_summary(spark, root, run_ts)
+    tables = lazy_models(s["customers"], s["retail_orders"], s["products"], lookups["region_codes"],
+                         lookups["product_categories"], run_ts)
+    for name in MART_NAMES:
+        tables[name] = read_table(spark, layer_path(root, MARTS_SCHEMA, name))
+    return tables
+
+
+def warehouse_build(spark: SparkSession, source_root: str, root: str | None = None, run_ts=None,
+                    environment: str = "lakehouse") -> DataFrame:
+    """Daily full build: lookups, staging views, the four marts, then the bound checks.
+
+    The check results are stored beside the marts; failures are reported, they do not stop or
+    undo the build. Returns ``table_name, record_count`` of each stored mart.
+    """
+    from martkit.plans.checks import run_checks
+    root = job_root(spark, root, "warehouse_build")
+    tables = build_marts(spark, source_root, root, resolve_run_ts(spark, run_ts), environment)
+    write_table(run_checks(tables), layer_path(root, CHECKS_SCHEMA, "check_results"))
+    return _count_rows(spark, {name: layer_path(root, MARTS_SCHEMA, name) for name in MART_NAMES})

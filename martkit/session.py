@@ -66,3 +66,20 @@ def resolve_run_ts(spark: SparkSession, run_ts=None):
 def job_root(spark: SparkSession, root: str | None, purpose: str) -> str:
     """Output folder of a job: ``root`` when given, else a fresh folder below the checkpoint root."""
     return root.rstrip("/") if root else fresh_dir(spark, purpose)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from there (``DataFrame.checkpoint``).
+
+    Used where a result feeds several consumers or a size check, so it is computed once and its
+    lineage is cut; a lost executor then re-reads the files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    try:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+    except Exception:  # Spark Connect manages its own checkpoint folder
+        pass
+    return df.checkpoint(eager=True)
