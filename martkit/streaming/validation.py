@@ -1,29 +1,28 @@
 """Streaming order validation: route each arriving order to the clean or the quarantine table.
 
 Every rule but one looks at a row alone (or at the static customer table). ``duplicate_id`` looks
-at every row seen so far, so a per-order-id row count is kept in the streaming state store
-(``applyInPandasWithState``): each micro-batch learns, for the ids it holds, how many rows were
-seen before it. Storage is append-only:
-
-* ``clean`` and ``quarantine`` receive each micro-batch's rows, classified with the count known
-  at that point;
-* ``retracted`` receives ids that just reached a second row: every earlier row of such an id also
+at every row seen so far. The stream is therefore unioned with its own ``dropDuplicates`` on
+order_id, whose state (kept by Spark's state store, on the JVM) remembers every id seen: in each
+micro-batch, the deduplicated branch holds exactly the ids never seen before. An id of the batch
+is a duplicate when it was seen before or occurs more than once in the batch. Storage is
+append-only:
+
+* ``routed`` receives each micro-batch's rows with the reasons known at that point;
+* ``retracted`` receives ids seen before this batch: every earlier row of such an id now also
   fails ``duplicate_id``.
 
 :func:`current_tables` applies the retractions when reading, so a row first taken as clean moves
-to quarantine once a later row repeats its id. All writes carry the micro-batch id, and readers
-keep one copy per (batch, row), so a replayed micro-batch changes nothing.
+to quarantine once a later row repeats its id. Writes carry the micro-batch id and an attempt id,
+and readers keep one attempt per micro-batch, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from martkit.operators.joins import flag_keys
 from martkit.operators.validation import row_reasons
@@ -32,21 +31,6 @@ from martkit.session import job_root
 from martkit.sources.tables import ORDERS_SCHEMA, read_source
 from martkit.streaming.common import run_until_caught_up, stream_source
 
-COUNT_STATE = T.StructType([T.StructField("rows_seen", T.LongType())])
-COUNTED_SCHEMA = T.StructType(
-    [T.StructField(f.name, f.dataType) for f in ORDERS_SCHEMA.fields]
-    + [T.StructField("rows_before", T.LongType()), T.StructField("rows_after", T.LongType())])
-
-
-def count_rows_per_id(key, frames, state):
-    """Per order id and micro-batch: pass the rows on with the id's row count before and after."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    before = state.get[0] if state.exists else 0
-    after = before + len(batch)
-    state.update((after,))
-    batch = batch.assign(rows_before=before, rows_after=after)
-    yield batch[[f.name for f in COUNTED_SCHEMA.fields]]
-
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -85,25 +69,29 @@ def orders_quarantine_stream(spark: SparkSession, source_root: str, root: str |
     root = job_root(spark, root, "orders_quarantine_stream")
     customer_ids = read_source(spark, source_root, "customers").select("customer_id").distinct()
     orders = stream_source(spark, source_root, "retail_orders", max_files_per_trigger)
-    counted = orders.groupBy("order_id").applyInPandasWithState(
-        count_rows_per_id, COUNTED_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    first_seen = orders.dropDuplicates(["order_id"]).select("order_id", F.lit(True).alias("__new_id"))
+    tagged = orders.withColumn("__new_id", F.lit(None).cast("boolean")).unionByName(
+        first_seen, allowMissingColumns=True)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        present = flag_keys(batch, "customer_id", customer_ids, "__known")
-        routed = present.select(*ORDER_COLUMNS, row_reasons(F.col("rows_after") > 1, ~F.col("__known")).alias("reasons"),
-                                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                F.lit(uuid.uuid4().hex).alias("attempt"), "rows_before", "rows_after")
-        routed.persist()
+        batch.persist()
         try:
-            (routed.drop("rows_before", "rows_after").write.mode("append").partitionBy("batch_id", "attempt")
-             .parquet(f"{root}/routed"))
-            (routed.where((F.col("rows_before") == 1) & (F.col("rows_after") > 1))
-             .select("order_id", "batch_id").distinct()
+            rows = batch.where(F.col("__new_id").isNull()).drop("__new_id")
+            new_ids = batch.where(F.col("__new_id")).select("order_id")
+            in_batch = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n"))
+            seen_before = in_batch.join(new_ids, "order_id", "left_anti").select("order_id")
+            repeated = in_batch.where(F.col("__n") > 1).select("order_id").unionByName(seen_before).distinct()
+            flagged = flag_keys(flag_keys(rows, "order_id", repeated, "__dup"), "customer_id", customer_ids, "__known")
+            routed = flagged.select(*ORDER_COLUMNS, row_reasons(F.col("__dup"), ~F.col("__known")).alias("reasons"),
+                                    F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                    F.lit(uuid.uuid4().hex).alias("attempt"))
+            routed.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/routed")
+            (seen_before.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
              .write.mode("append").partitionBy("batch_id").parquet(f"{root}/retracted"))
         finally:
-            routed.unpersist()
+            batch.unpersist()
 
-    run_until_caught_up(counted.writeStream.outputMode("append")
+    run_until_caught_up(tagged.writeStream.outputMode("append")
                         .option("checkpointLocation", f"{root}/_checkpoints/validation").foreachBatch(route))
     clean, quarantine = current_tables(spark, root)
     return quarantine
