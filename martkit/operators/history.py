@@ -62,10 +62,10 @@ def single_rows(extract: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key of an extract: exact repeats count once; a key with differing rows keeps
     one row with ``__multi`` set and null columns.
 
-    Clustering by key once serves both the deduplication and the per-key count, so the extract
-    is shuffled a single time.
+    Exact repeats are removed first, with map-side partial aggregation, so a large group of
+    copies collapses before anything is clustered by key.
     """
-    d = extract.select(*spec.columns).repartition(spec.key).dropDuplicates()
+    d = extract.select(*spec.columns).dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy(spec.key))
     counted = d.withColumn("__n", n)
     first = F.row_number().over(Window.partitionBy(spec.key).orderBy(*spec.columns))

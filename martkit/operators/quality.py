@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import is_valid_email
-from martkit.operators.joins import keys_not_in
+from martkit.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, keys_not_in
+from martkit.session import materialize
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -47,17 +48,33 @@ def check_accepted_values(df: DataFrame, table_name: str, column: str, values) -
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str,
-                        columns: list[str] | None = None) -> DataFrame:
+                        columns: list[str] | None = None,
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Child rows whose non-null ``column`` equals no parent ``field``; repeated rows each count.
 
-    The missing keys are found on distinct keys first; only those few keys are then matched back
-    to the child rows (a broadcast when their number is within bound).
+    The missing keys are found on distinct keys first and stored once; when their number is
+    within bound they are broadcast to the child scan, so the child rows (whose keys may be
+    skewed) are never shuffled. Otherwise a shuffle semi join is used, in which adaptive
+    execution can split a skewed child partition.
     """
-    missing = keys_not_in(child, column, parent, field)
-    rows = child.join(missing, column, "left_semi")
+    missing = materialize(keys_not_in(child, column, parent, field))
+    rows = child.join(bounded_broadcast(missing, max_broadcast_rows), column, "left_semi")
     return rows.select(*(columns or child.columns))
 
 
+def count_orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row, ``failures``: child rows whose non-null key has no parent.
+
+    Child rows are counted per key first (map-side), so only one row per distinct key is
+    shuffled and compared with the parent keys.
+    """
+    per_key = (child.where(F.col(column).isNotNull()).groupBy(column)
+               .agg(F.count(F.lit(1)).alias("__rows")))
+    parents = parent.select(F.col(field).alias(column)).distinct()
+    return per_key.join(parents, column, "left_anti").agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("failures"))
+
+
 def check_not_null_proportion(df: DataFrame, at_least: float = 0.95,
                               columns: list[str] | None = None) -> DataFrame:
     """Columns whose share of non-null rows is strictly below ``at_least``.

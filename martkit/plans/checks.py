@@ -105,9 +105,7 @@ def run_checks(tables: dict[str, DataFrame], bindings: list[tuple] = BINDINGS) -
                               _count(quality.check_accepted_values(df, table, column, arg))))
         elif check == "relationships":
             parent, field = arg
-            missing = keys_not_in(df, column, tables[parent], field)
-            counted = df.select(column).join(missing, column, "left_semi")
-            parts.append(_row(table, column, check, _count(counted)))
+            parts.append(_row(table, column, check, quality.count_orphans(df, column, tables[parent], field)))
         elif check == "email_format":
             parts.append(_row(table, None, check, _count(quality.check_email_format(df))))
         elif check == "order_total":

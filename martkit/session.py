@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Target about 256 MB per shuffle partition after adaptive coalescing, and per scan split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
@@ -69,17 +72,14 @@ def job_root(spark: SparkSession, root: str | None, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from there (``DataFrame.checkpoint``).
+    """Write ``df`` once to a fresh folder below the checkpoint root and continue from the files.
 
     Used where a result feeds several consumers or a size check, so it is computed once and its
-    lineage is cut; a lost executor then re-reads the files instead of recomputing the plan.
+    lineage is cut: a lost executor re-reads the files instead of recomputing the plan, and the
+    read-back carries real file sizes for the next join decisions. (``DataFrame.checkpoint``
+    would compute the plan twice unless it were cached first.)
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    try:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-    except Exception:  # Spark Connect manages its own checkpoint folder
-        pass
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
