@@ -38,3 +38,20 @@ def customer_order_metrics(spark: SparkSession, source_root: str) -> DataFrame:
 def customer_period_sales(spark: SparkSession, source_root: str) -> DataFrame:
     """Per customer, year and month: count, total, mean, first and last order date."""
     return models.period_sales(read_source(spark, source_root, "retail_orders"))
+
+
+def customer_segment_mix(spark: SparkSession, source_root: str) -> DataFrame:
+    """Customers per region and value segment, from the customer dimension."""
+    from martkit.sources.tables import load_lookup
+    s = read_sources(spark, source_root, ("customers", "retail_orders"))
+    metrics = models.customer_order_metrics(s["customers"], s["retail_orders"])
+    dim = models.dim_customers(s["customers"], metrics, load_lookup(spark, source_root, "region_codes"))
+    return models.customer_segment_mix(dim)
+
+
+def product_tier_mix(spark: SparkSession, source_root: str) -> DataFrame:
+    """Products per department and price tier, from the product dimension."""
+    from martkit.sources.tables import load_lookup
+    dim = models.dim_products(read_source(spark, source_root, "products"),
+                              load_lookup(spark, source_root, "product_categories"))
+    return models.product_tier_mix(dim)

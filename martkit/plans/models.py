@@ -197,3 +197,19 @@ def monthly_segment_sales(summary: DataFrame) -> DataFrame:
         F.countDistinct("customer_id").alias("active_customers"),
         F.sum("order_count").cast("bigint").alias("orders"),
         F.sum("total_sales").cast(T.DecimalType(30, 2)).alias("sales"))
+
+
+def customer_segment_mix(dim: DataFrame) -> DataFrame:
+    """Per region name and value segment: customers (distinct ids), dimension rows and value."""
+    return dim.groupBy("region_name", "customer_segment").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("dimension_rows"),
+        F.sum("lifetime_value").cast(T.DecimalType(30, 2)).alias("lifetime_value"))
+
+
+def product_tier_mix(dim: DataFrame) -> DataFrame:
+    """Per department and price tier: product rows, distinct products, lowest and highest price."""
+    return dim.groupBy("department", "price_tier").agg(
+        F.count(F.lit(1)).alias("product_rows"),
+        F.countDistinct("product_id").alias("products"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))

@@ -49,6 +49,8 @@ JOBS = {
     "legacy_export_conform": migration_jobs.legacy_export_conform,
     "conform_failures": migration_jobs.conform_failures,
     "archive_orders_migrate": migration_jobs.archive_orders_migrate,
+    "customer_segment_mix": model_jobs.customer_segment_mix,
+    "product_tier_mix": model_jobs.product_tier_mix,
 }
 
 
