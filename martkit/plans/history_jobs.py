@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from martkit.operators import history
 from martkit.plans.models import CUSTOMER_COLUMNS
-from martkit.session import job_root, materialize
+from martkit.session import job_root
 from martkit.sources.sinks import write_table
 from martkit.sources.tables import CUSTOMERS_SCHEMA, read_source
 
@@ -47,13 +47,17 @@ def _source_schema(spec: history.HistorySpec) -> T.StructType:
     return T.StructType([CUSTOMERS_SCHEMA[c] for c in spec.columns])
 
 
+LOG_FOLDER_SCHEMA = T.StructType(LOG_SCHEMA.fields + [
+    T.StructField("run", T.IntegerType()), T.StructField("attempt", T.StringType())])
+
+
 def committed_runs(spark: SparkSession, root: str) -> list:
     """Committed runs in order: ``run, attempt, extract_ts`` and the run's counts.
 
     The log holds one small row per run, so it is read to the driver to plan the next run.
     """
     try:
-        log = spark.read.parquet(f"{root}/log")
+        log = spark.read.schema(LOG_FOLDER_SCHEMA).parquet(f"{root}/log")
     except AnalysisException:
         return []
     rows = log.orderBy("run", F.col("committed_at").desc()).collect()
@@ -96,24 +100,31 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_extract(spark: SparkSession, root: str, extract: DataFrame, extract_ts: dt.datetime,
-                  hard_deletes: bool = True, spec=CUSTOMER_HISTORY) -> dict:
-    """Apply one full extract as the next run, with ``run_ts = extract_ts``; returns its counts."""
-    runs = committed_runs(spark, root)
+                  hard_deletes: bool = True, spec=CUSTOMER_HISTORY, runs: list | None = None) -> dict:
+    """Apply one full extract as the next run, with ``run_ts = extract_ts``; returns its log row.
+
+    The classified join feeds four outputs, so it is persisted for the run; its lineage is short
+    (the last state's files and one extract), so a lost executor recomputes only that.
+    """
+    runs = committed_runs(spark, root) if runs is None else runs
     run = runs[-1]["run"] + 1 if runs else 0
     attempt = uuid.uuid4().hex
     run_ts = F.lit(extract_ts.isoformat(sep=" ")).cast(T.TimestampNTZType())
     state = read_state(spark, root, runs, spec)
     rows = history.single_rows(extract, spec)
-    classified = materialize(history.classify(state, rows, run_ts, spec, hard_deletes))
-    write_table(history.next_state(classified, spec, run_ts), _attempt_path(root, "state", run, attempt))
-    write_table(history.closed_versions(classified, spec), _attempt_path(root, "closed", run, attempt))
-    write_table(history.skipped_keys(classified), _attempt_path(root, "skipped", run, attempt))
-    counts = history.run_counts(classified).first().asDict()
+    classified = history.classify(state, rows, run_ts, spec, hard_deletes).persist()
+    try:
+        write_table(history.next_state(classified, spec, run_ts), _attempt_path(root, "state", run, attempt))
+        write_table(history.closed_versions(classified, spec), _attempt_path(root, "closed", run, attempt))
+        write_table(history.skipped_keys(classified), _attempt_path(root, "skipped", run, attempt))
+        counts = history.run_counts(classified).first().asDict()
+    finally:
+        classified.unpersist()
     entry = {"extract_ts": extract_ts, "rows_read": extract.count(), **counts,
              "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
     log = spark.createDataFrame([tuple(entry[f.name] for f in LOG_SCHEMA.fields)], LOG_SCHEMA)
     write_table(log.coalesce(1), _attempt_path(root, "log", run, attempt))
-    return entry
+    return {**entry, "run": run, "attempt": attempt}
 
 
 def extract_times(extracts: DataFrame) -> list[dt.datetime]:
@@ -136,8 +147,8 @@ def replay(spark: SparkSession, extracts: DataFrame, root: str, hard_deletes: bo
     for ts in times:
         if last is not None and ts <= last:
             continue
-        apply_extract(spark, root, extracts.where(F.col("extract_ts") == F.lit(ts)).drop("extract_ts"),
-                      ts, hard_deletes)
+        done = done + [apply_extract(spark, root, extracts.where(F.col("extract_ts") == F.lit(ts)).drop("extract_ts"),
+                                     ts, hard_deletes, runs=done)]
     return read_history(spark, root).select(*HISTORY_COLUMNS)
 
 
