@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.plans import models
-from martkit.sources.sinks import layer_path, read_table, write_table
+from martkit.sources.sinks import layer_path, read_table, register_table, write_table
 from martkit.session import job_root, resolve_run_ts
 from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
 
@@ -36,6 +36,14 @@ SUMMARY_COLUMNS = ["order_year", "order_month", "customer_id", "customer_name",
 FACT_PARTITIONS = ["order_year", "order_month"]
 
 
+def store(spark: SparkSession, df: DataFrame, root: str, schema: str, name: str,
+          partition_by: list[str] | None = None) -> str:
+    """Write a table into its layer folder and register it in the catalog as ``schema.name``."""
+    path = write_table(df, layer_path(root, schema, name), partition_by)
+    register_table(spark, schema, name, path, f"{root}/{schema}", bool(partition_by))
+    return path
+
+
 def _count_rows(spark: SparkSession, counts: dict[str, str]) -> DataFrame:
     """``table_name, record_count`` for stored tables, one small aggregate per table."""
     parts = [read_table(spark, path).agg(F.count(F.lit(1)).alias("record_count"))
@@ -55,8 +63,7 @@ def seed_load(spark: SparkSession, sources_root: str, root: str) -> DataFrame:
     """
     paths = {}
     for name in LOOKUP_TABLES:
-        paths[name] = write_table(load_lookup(spark, sources_root, name),
-                                  layer_path(root, REFERENCE_SCHEMA, name))
+        paths[name] = store(spark, load_lookup(spark, sources_root, name), root, REFERENCE_SCHEMA, name)
     return _count_rows(spark, paths)
 
 
@@ -70,14 +77,14 @@ def store_dim_customers(spark: SparkSession, customers: DataFrame, orders: DataF
     """Compute and store the customer dimension (``regions=None``: legacy 'N/A' variant)."""
     metrics = models.customer_order_metrics(customers, orders)
     dim = models.dim_customers(customers, metrics, regions, run_ts)
-    path = write_table(dim, layer_path(root, MARTS_SCHEMA, "dim_customers"))
+    path = store(spark, dim, root, MARTS_SCHEMA, "dim_customers")
     return read_table(spark, path, DIM_CUSTOMERS_COLUMNS)
 
 
 def store_fact_orders(spark: SparkSession, orders: DataFrame, root: str, run_ts=None) -> DataFrame:
     """Compute and store the order fact, partitioned by order_year and order_month."""
     fact = models.fact_orders(orders, run_ts)
-    path = write_table(fact, layer_path(root, MARTS_SCHEMA, "fact_orders"), FACT_PARTITIONS)
+    path = store(spark, fact, root, MARTS_SCHEMA, "fact_orders", FACT_PARTITIONS)
     return read_table(spark, path, FACT_ORDERS_COLUMNS)
 
 
@@ -85,7 +92,7 @@ def store_dim_products(spark: SparkSession, products: DataFrame, categories: Dat
                        root: str, run_ts=None) -> DataFrame:
     """Compute and store the product dimension (``categories=None``: legacy 'N/A' variant)."""
     dim = models.dim_products(products, categories, run_ts)
-    path = write_table(dim, layer_path(root, MARTS_SCHEMA, "dim_products"))
+    path = store(spark, dim, root, MARTS_SCHEMA, "dim_products")
     return read_table(spark, path, list(dim.columns))
 
 
@@ -94,7 +101,7 @@ def store_customer_sales_summary(spark: SparkSession, root: str, run_ts=None) ->
     dim = read_table(spark, layer_path(root, MARTS_SCHEMA, "dim_customers"))
     fact = read_table(spark, layer_path(root, MARTS_SCHEMA, "fact_orders"))
     summary = models.customer_sales_summary(dim, fact, run_ts)
-    path = write_table(summary, layer_path(root, MARTS_SCHEMA, "customer_sales_summary"))
+    path = store(spark, summary, root, MARTS_SCHEMA, "customer_sales_summary")
     return read_table(spark, path, SUMMARY_COLUMNS)
 
 
@@ -201,5 +208,5 @@ def warehouse_build(spark: SparkSession, source_root: str, root: str | None = No
     from martkit.plans.checks import run_checks
     root = job_root(spark, root, "warehouse_build")
     tables = build_marts(spark, source_root, root, resolve_run_ts(spark, run_ts), environment)
-    write_table(run_checks(tables), layer_path(root, CHECKS_SCHEMA, "check_results"))
+    store(spark, run_checks(tables), root, CHECKS_SCHEMA, "check_results")
     return _count_rows(spark, {name: layer_path(root, MARTS_SCHEMA, name) for name in MART_NAMES})

@@ -46,7 +46,7 @@ def create_and_load(spark: SparkSession, source_root: str, root: str | None = No
     problems = {k: v for k, v in problems.items() if v}
     if problems:
         raise RequiredColumnNull(f"required columns hold nulls: {problems}")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION '{root}/{schema_name}'")
     counts = []
     for name, schema in SOURCE_SCHEMAS.items():
         table = f"{schema_name}.{name}"

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.columns import (customer_segment, date_parts, price_tier, run_timestamp,
-                                       tenure_days, valid_order_total)
+from martkit.functions.columns import (customer_segment, date_parts, fill_null, normalize_timestamp,
+                                       price_tier, run_timestamp, tenure_days, valid_order_total)
 from martkit.operators.joins import enrich, left_join_skewed
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "phone", "address", "city", "state",
@@ -30,6 +30,7 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "description", "price", "catego
                    "created_at", "updated_at"]
 
 MONEY_TOTAL = T.DecimalType(20, 2)
+TIMESTAMP_COLUMNS = ("created_at", "updated_at")
 
 
 # --- staging -------------------------------------------------------------------------------------
@@ -38,10 +39,13 @@ def stage(df: DataFrame, columns: list[str], environment: str = "lakehouse",
           view_name: str | None = None) -> DataFrame:
     """Staging model: the source columns unchanged, plus ``data_source`` = ``environment``.
 
-    Nothing is filtered, trimmed, renamed, retyped or deduplicated. With ``view_name`` the model
-    is also published as a temporary view; it is never stored.
+    Nothing is filtered, trimmed, renamed or deduplicated. Timestamp columns go through
+    :func:`normalize_timestamp`: typed timestamps pass unchanged, legacy text is parsed. With
+    ``view_name`` the model is also published as a temporary view; it is never stored.
     """
-    out = df.select(*columns, F.lit(environment).alias("data_source"))
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    cols = [normalize_timestamp(c, types[c]).alias(c) if c in TIMESTAMP_COLUMNS else F.col(c) for c in columns]
+    out = df.select(*cols, F.lit(environment).alias("data_source"))
     if view_name:
         out.createOrReplaceTempView(view_name)
     return out
@@ -139,8 +143,8 @@ def dim_customers(customers: DataFrame, metrics: DataFrame, regions: DataFrame |
         j = enrich(j, regions, "region_code", ["region_name"], default="Unknown")
     return j.select(
         *CUSTOMER_COLUMNS, "region_name",
-        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("lifetime_orders"),
-        F.coalesce("lifetime_value", F.lit(0)).cast(MONEY_TOTAL).alias("lifetime_value"),
+        fill_null("total_orders", 0).cast("bigint").alias("lifetime_orders"),
+        fill_null("lifetime_value", 0).cast(MONEY_TOTAL).alias("lifetime_value"),
         "first_order_date", "last_order_date",
         customer_segment(F.col("lifetime_value")).alias("customer_segment"),
         run_timestamp(run_ts).alias("loaded_at"))

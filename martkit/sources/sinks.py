@@ -30,6 +30,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def register_table(spark: SparkSession, schema: str, name: str, path: str, schema_location: str,
+                   partitioned: bool = False) -> str:
+    """Make a stored table queryable as ``schema.name`` in the session catalog.
+
+    The catalog entry points at the files (an external table), so dropping the entry keeps the
+    data. The schema is created at ``schema_location`` if it does not exist yet.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{schema_location}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
+    return f"{schema}.{name}"
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read a stored table back, with columns in the given order.
