@@ -100,3 +100,12 @@ def test_monthly_segment_counts_distinct_customers(spark):
         "total_sales": [Decimal("1.00"), Decimal("1.00"), None]}))
     r = models.monthly_segment_sales(s).first()
     assert (r["active_customers"], r["orders"], r["sales"]) == (2, 5, Decimal("2.00"))
+
+
+def test_dimension_count_without_orders(spark):
+    c = frames.customers(spark, [
+        dict(customer_id=1, email="x"), dict(customer_id=1, email="x"), dict(customer_id=1, email="y"),
+        dict(customer_id=2, email=None), dict(customer_id=2, email=None), dict(customer_id=3)])
+    o = frames.orders(spark, [dict(order_id=1, customer_id=1, order_total="5.00")])
+    dim = models.dim_customers(c, models.customer_order_metrics(c, o), frames.regions(spark))
+    assert models.dim_customers_row_count(c).first()["record_count"] == dim.count() == 3 * 2 + 2 * 1 + 1
