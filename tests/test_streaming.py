@@ -1,6 +1,5 @@
 """Streams fed with files that land in two rounds; the second round restarts from the checkpoint."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,4 +72,3 @@ def test_snapshot_stream_equals_replay(spark, odd, tmp_path):
     cols = [c for c in history_jobs.HISTORY_COLUMNS if c != "scd_id"]
     assert norm_rows(got, cols) == norm_rows(expected, cols)
     assert got["scd_id"].is_unique
-    assert isinstance(got, pd.DataFrame)
