@@ -60,21 +60,21 @@ def history_schema(source: T.StructType, spec: HistorySpec) -> T.StructType:
 
 def single_rows(extract: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key of an extract: exact repeats count once; a key with differing rows keeps
-    one row with ``__multi`` set and null columns.
+    one row with ``__multi`` set and null columns. ``__copies`` counts the key's raw rows.
 
-    Exact repeats are removed first, with map-side partial aggregation, so a large group of
-    copies collapses before anything is clustered by key.
+    Exact repeats are collapsed first, with map-side partial aggregation, so a large group of
+    copies shrinks before anything is clustered by key.
     """
-    d = extract.select(*spec.columns).dropDuplicates()
-    n = F.count(F.lit(1)).over(Window.partitionBy(spec.key))
-    counted = d.withColumn("__n", n)
+    d = extract.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("__c"))
+    by_key = Window.partitionBy(spec.key)
+    counted = d.withColumn("__n", F.count(F.lit(1)).over(by_key)).withColumn("__copies", F.sum("__c").over(by_key))
     first = F.row_number().over(Window.partitionBy(spec.key).orderBy(*spec.columns))
     ranked = counted.withColumn("__rank", first).where(F.col("__rank") == 1)
     multi = F.col("__n") > 1
     return ranked.select(
         spec.key,
         *[F.when(~multi, F.col(c)).alias(c) for c in spec.columns if c != spec.key],
-        multi.alias("__multi"))
+        multi.alias("__multi"), F.col("__copies"))
 
 
 def classify(state: DataFrame, extract_rows: DataFrame, run_ts: Column, spec: HistorySpec,
@@ -147,11 +147,12 @@ def skipped_keys(classified: DataFrame) -> DataFrame:
 
 
 def run_counts(classified: DataFrame) -> DataFrame:
-    """One row of event counts of the run, and the open versions after it."""
+    """One row: extract rows read (repeats included), event counts, open versions after the run."""
     ev = F.col("event")
     open_after = (ev.isin("opened_new", "versioned", "reopened")
                   | ((ev.isin("unchanged", "skipped")) & F.coalesce(F.col("s_is_open"), F.lit(False))))
     return classified.agg(
+        F.coalesce(F.sum("e___copies"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.count_if(ev == "opened_new").alias("opened_new"),
         F.count_if(ev == "versioned").alias("versioned"),
         F.count_if(ev == "deleted").alias("deleted"),

@@ -120,7 +120,7 @@ def apply_extract(spark: SparkSession, root: str, extract: DataFrame, extract_ts
         counts = history.run_counts(classified).first().asDict()
     finally:
         classified.unpersist()
-    entry = {"extract_ts": extract_ts, "rows_read": extract.count(), **counts,
+    entry = {"extract_ts": extract_ts, **counts,
              "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
     log = spark.createDataFrame([tuple(entry[f.name] for f in LOG_SCHEMA.fields)], LOG_SCHEMA)
     write_table(log.coalesce(1), _attempt_path(root, "log", run, attempt))
