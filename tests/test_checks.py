@@ -93,3 +93,21 @@ def test_suite_has_54_bindings_and_sees_failures(spark):
     assert failing[("customer_order_metrics", "lifetime_value", "not_null")] == 1
     assert ("dim_customers", "customer_segment", "accepted_values") not in failing
     assert all(r["status"] == ("PASS" if r["failures"] == 0 else "FAIL") for r in result)
+
+
+def test_suite_agrees_with_the_single_checks(spark, odd):
+    from martkit.sources.tables import read_sources
+    s = read_sources(spark, odd)
+    tables = checks.lazy_models(s["customers"], s["retail_orders"], s["products"],
+                                spark.read.parquet(f"{odd}/region_codes.parquet"),
+                                spark.read.parquet(f"{odd}/product_categories.parquet"))
+    suite = {(r["table_name"], r["column_name"], r["check"]): r["failures"]
+             for r in checks.run_checks(tables).collect()}
+    assert suite[("customers", "customer_id", "unique")] == \
+        quality.check_unique(s["customers"], "customers", "customer_id").count()
+    assert suite[("retail_orders", "order_date", "not_null")] == \
+        quality.check_not_null(s["retail_orders"], "retail_orders", "order_date", "order_id").count()
+    assert suite[("retail_orders", "order_status", "accepted_values")] == checks.check_accepted_values(spark, odd).count()
+    assert suite[("retail_orders", "customer_id", "relationships")] == checks.check_relationships(spark, odd).count()
+    assert suite[("stg_customers", None, "email_format")] == checks.check_email_format(spark, odd).count()
+    assert suite[("fact_orders", None, "order_total")] == checks.check_order_total(spark, odd).count()

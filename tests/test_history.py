@@ -85,3 +85,15 @@ def test_as_of_picks_one_version(spark, sf001, out_dir):
     h = history_jobs.customer_history_as_of(spark, sf001, root=out_dir)
     assert h.groupBy("customer_id").count().where(F.col("count") > 1).count() == 0
     assert h.count() > 0
+
+
+def test_versions_of_a_key_never_overlap(spark, sf001, out_dir):
+    extracts = spark.read.parquet(f"{sf001}/customer_extracts.parquet")
+    h = history_jobs.replay(spark, extracts, out_dir).toPandas()
+    far = pd.Timestamp("2262-01-01")
+    for _, g in h.groupby("customer_id"):
+        g = g.sort_values(["valid_from", "valid_to"], na_position="last")
+        ends = g["valid_to"].fillna(far).tolist()
+        starts = g["valid_from"].tolist()
+        assert all(ends[i] <= starts[i + 1] for i in range(len(starts) - 1))
+        assert all(s <= e for s, e in zip(starts, ends))

@@ -109,3 +109,14 @@ def test_dimension_count_without_orders(spark):
     o = frames.orders(spark, [dict(order_id=1, customer_id=1, order_total="5.00")])
     dim = models.dim_customers(c, models.customer_order_metrics(c, o), frames.regions(spark))
     assert models.dim_customers_row_count(c).first()["record_count"] == dim.count() == 3 * 2 + 2 * 1 + 1
+
+
+def test_monthly_totals_add_up_to_lifetime_value(spark, sf001):
+    c = spark.read.parquet(f"{sf001}/customers.parquet").dropDuplicates(["customer_id"])
+    o = spark.read.parquet(f"{sf001}/retail_orders.parquet")
+    dim = models.dim_customers(c, models.customer_order_metrics(c, o), None, RUN)
+    summary = models.customer_sales_summary(dim, models.fact_orders(o, RUN), RUN)
+    per_customer = summary.groupBy("customer_id", "lifetime_value").agg(
+        F.coalesce(F.sum("total_sales"), F.lit(0)).alias("months_total"))
+    assert per_customer.where(F.col("months_total") != F.col("lifetime_value")).count() == 0
+    assert per_customer.count() > 0
