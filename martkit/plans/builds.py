@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import models
 from martkit.sources.sinks import layer_path, read_table, register_table, write_table
-from martkit.session import job_root, resolve_run_ts
+from martkit.session import job_root, materialize, resolve_run_ts
 from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
 
 # Layer folders (schemas) of the lakehouse.
@@ -193,6 +193,8 @@ def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
     store_customer_sales_summary(spark, root, run_ts)
     tables = lazy_models(s["customers"], s["retail_orders"], s["products"], lookups["region_codes"],
                          lookups["product_categories"], run_ts)
+    # The intermediate metrics are never published, but four checks read them: compute them once.
+    tables["customer_order_metrics"] = materialize(tables["customer_order_metrics"])
     for name in MART_NAMES:
         tables[name] = read_table(spark, layer_path(root, MARTS_SCHEMA, name))
     return tables
