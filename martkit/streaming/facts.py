@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.plans.builds import FACT_ORDERS_COLUMNS, FACT_PARTITIONS
 from martkit.plans.models import period_sales, fact_orders
@@ -42,13 +46,36 @@ def latest_per_key(changes: DataFrame, key: list[str], columns: list[str]) -> Da
     return latest.select("r.*")
 
 
+COMPACTION_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+
+
+def _compactions(spark: SparkSession, root: str) -> list:
+    try:
+        return spark.read.schema(COMPACTION_SCHEMA).parquet(f"{root}/compactions").collect()
+    except AnalysisException:
+        return []
+
+
+def current_period_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Current figures: the last compacted base plus the changes of later micro-batches."""
+    changes = spark.read.parquet(f"{root}/period_sales_changes")
+    bases = _compactions(spark, root)
+    if bases:
+        last = max(bases, key=lambda r: r["batch_id"])
+        base = spark.read.parquet(last["path"]).withColumn("batch_id", F.lit(last["batch_id"]).cast("int"))
+        changes = changes.where(F.col("batch_id") > last["batch_id"]).unionByName(base)
+    return latest_per_key(changes, PERIOD_KEY, PERIOD_COLUMNS)
+
+
 def period_sales_stream(spark: SparkSession, source_root: str, root: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Keep per customer, year and month figures current as orders arrive, late orders included.
 
     A streaming aggregation without watermark keeps every group in the state store, so no row is
     dropped however late it is. Each micro-batch appends only the groups it changed (update mode)
-    under its ``batch_id``; the current figures are each group's latest row.
+    under its ``batch_id``; the current figures are each group's latest row. Every
+    ``compact_every`` micro-batches the current figures are written as a new base, so readers
+    scan one base and the changes after it instead of the whole log.
     """
     root = job_root(spark, root, "period_sales_stream")
     changes, checkpoint = f"{root}/period_sales_changes", f"{root}/_checkpoints/period_sales"
@@ -56,7 +83,12 @@ def period_sales_stream(spark: SparkSession, source_root: str, root: str | None
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(changes)
+        if (batch_id + 1) % compact_every == 0:
+            path = f"{root}/bases/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+            current_period_sales(spark, root).write.parquet(path)
+            (spark.createDataFrame([(batch_id, path)], COMPACTION_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{root}/compactions"))
 
     run_until_caught_up(period_sales(orders).writeStream.outputMode("update")
                         .option("checkpointLocation", checkpoint).foreachBatch(write_changes))
-    return latest_per_key(spark.read.parquet(changes), PERIOD_KEY, PERIOD_COLUMNS)
+    return current_period_sales(spark, root)

@@ -7,7 +7,8 @@ micro-batch, the deduplicated branch holds exactly the ids never seen before. An
 is a duplicate when it was seen before or occurs more than once in the batch. Storage is
 append-only:
 
-* ``routed`` receives each micro-batch's rows with the reasons known at that point;
+* ``clean`` and ``quarantine`` receive each micro-batch's rows, routed by the reasons known at
+  that point;
 * ``retracted`` receives ids seen before this batch: every earlier row of such an id now also
   fails ``duplicate_id``.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,26 +34,36 @@ from martkit.sources.tables import ORDERS_SCHEMA, read_source
 from martkit.streaming.common import run_until_caught_up, stream_source
 
 
+ROUTED_SCHEMA = T.StructType(ORDERS_SCHEMA.fields + [
+    T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType())])
+RETRACTED_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
+    except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], schema)
 
 
-def current_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The clean and quarantine tables as of the last committed micro-batch."""
-    row_schema = T.StructType(ORDERS_SCHEMA.fields + [
-        T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType())])
-    written = _read_or_empty(spark, f"{root}/routed", row_schema)
-    # A micro-batch replayed after a failure may have committed twice, with equal content: keep
-    # the rows of one attempt per batch.
+def _one_attempt_per_batch(written: DataFrame) -> DataFrame:
+    """A micro-batch replayed after a failure may have committed twice, with equal content: keep
+    the rows of one attempt per batch."""
     chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    rows = written.join(chosen, ["batch_id", "attempt"], "left_semi")
-    retracted = _read_or_empty(spark, f"{root}/retracted",
-                               T.StructType([T.StructField("order_id", T.LongType()),
-                                             T.StructField("batch_id", T.LongType())]))
+    return written.join(chosen, ["batch_id", "attempt"], "left_semi")
+
+
+def current_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The clean and quarantine tables as of the last committed micro-batch.
+
+    Rows whose order id was retracted after their own micro-batch also fail ``duplicate_id``:
+    such clean rows move to the quarantine, and quarantined rows gain the reason.
+    """
+    rows = _one_attempt_per_batch(
+        _read_or_empty(spark, f"{root}/clean", ROUTED_SCHEMA).unionByName(
+            _read_or_empty(spark, f"{root}/quarantine", ROUTED_SCHEMA)))
+    retracted = _read_or_empty(spark, f"{root}/retracted", RETRACTED_SCHEMA)
     first_retraction = retracted.groupBy("order_id").agg(F.min("batch_id").alias("retracted_at"))
     j = rows.join(first_retraction, "order_id", "left")
     late_dup = F.col("retracted_at").isNotNull() & (F.col("retracted_at") > F.col("batch_id"))
@@ -85,7 +97,11 @@ def orders_quarantine_stream(spark: SparkSession, source_root: str, root: str |
             routed = flagged.select(*ORDER_COLUMNS, row_reasons(F.col("__dup"), ~F.col("__known")).alias("reasons"),
                                     F.lit(batch_id).cast("bigint").alias("batch_id"),
                                     F.lit(uuid.uuid4().hex).alias("attempt"))
-            routed.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/routed")
+            routed.persist()
+            failing = F.size("reasons") > 0
+            routed.where(~failing).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/clean")
+            routed.where(failing).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/quarantine")
+            routed.unpersist()
             (seen_before.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
              .write.mode("append").partitionBy("batch_id").parquet(f"{root}/retracted"))
         finally:

@@ -45,11 +45,12 @@ def test_fact_and_period_sales_streams_survive_restart(spark, landing, tmp_path,
     root, orders, later = landing
     fact_out, sales_out = str(tmp_path / "fact"), str(tmp_path / "sales")
     facts.fact_orders_stream(spark, root, fact_out, max_files_per_trigger=1)
-    facts.period_sales_stream(spark, root, sales_out, max_files_per_trigger=1)
+    facts.period_sales_stream(spark, root, sales_out, max_files_per_trigger=1, compact_every=3)
     for p in later:
         p.coalesce(1).write.mode("append").parquet(f"{root}/retail_orders.parquet")
     fact = facts.fact_orders_stream(spark, root, fact_out, max_files_per_trigger=1)
-    sales = facts.period_sales_stream(spark, root, sales_out, max_files_per_trigger=1)
+    sales = facts.period_sales_stream(spark, root, sales_out, max_files_per_trigger=1, compact_every=3)
+    assert len(facts._compactions(spark, sales_out)) == 1
     cols = [c for c in FACT_ORDERS_COLUMNS if c != "loaded_at"]
     assert norm_rows(fact.toPandas(), cols) == norm_rows(models.fact_orders(orders).toPandas(), cols)
     assert fact.where(F.col("loaded_at").isNull()).count() == 0
