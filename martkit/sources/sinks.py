@@ -18,10 +18,14 @@ def layer_path(root: str, schema: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> str:
-    """Store ``df`` at ``path``, fully replacing what was there, optionally partitioned."""
+                fmt: str = "parquet", rebalance: bool = True) -> str:
+    """Store ``df`` at ``path``, fully replacing what was there, optionally partitioned.
+
+    A partitioned table is rebalanced on its partition columns first (``rebalance=False`` writes
+    each task's rows directly, for outputs with few partitions that are already small).
+    """
     writer_df = df
-    if partition_by:
+    if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
     w = writer_df.write.format(fmt).mode("overwrite")
     if partition_by:
