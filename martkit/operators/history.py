@@ -171,3 +171,81 @@ def as_of(history: DataFrame, moment: Column, columns: list[str]) -> DataFrame:
     """Versions valid at ``moment``: ``valid_from <= moment < valid_to`` (open: no end)."""
     return history.where((F.col("valid_from") <= moment)
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).select(*columns)
+
+
+def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
+             time_col: str = "extract_ts") -> DataFrame:
+    """The history that applying every extract in time order would build, computed in one pass.
+
+    Instead of one join per extract, all extracts are clustered once by key and each key's rows
+    are read in extract order with window functions:
+
+    * rows before the key's first row with an ``updated_at`` are skipped (it was never open);
+    * with hard deletes, a missing extract ends a stretch of presence: an open key closes at that
+      extract's time; the next stretch with a single-row extract reopens it (at its
+      ``updated_at`` if that is after the close, else at that extract's time);
+    * within a stretch, a version opens at each row whose ``updated_at`` beats every earlier one
+      of the stretch, at the later of that ``updated_at`` and the stretch's opening time.
+
+    Extract times are one row per extract and are broadcast. Per key the work is bounded by the
+    number of extracts.
+    """
+    k = spec.key
+    cols = list(spec.columns)
+    times = extracts.select(time_col).distinct()
+    seq = F.broadcast(times.withColumn("seq", F.dense_rank().over(Window.orderBy(time_col))))
+
+    d = extracts.select(time_col, *cols).dropDuplicates()
+    per_extract = Window.partitionBy(time_col, k)
+    d = (d.withColumn("__n", F.count(F.lit(1)).over(per_extract))
+         .withColumn("__r", F.row_number().over(per_extract.orderBy(*cols))).where(F.col("__r") == 1))
+    multi = F.col("__n") > 1
+    rows = d.select(time_col, k, *[F.when(~multi, F.col(c)).alias(c) for c in cols if c != k],
+                    (~multi).alias("__single")).join(seq, time_col)
+
+    u = F.col(spec.updated_at)
+    by_key = Window.partitionBy(k)
+    first_open = F.min(F.when(F.col("__single") & u.isNotNull(), F.col("seq"))).over(by_key)
+    rows = rows.withColumn("__first_open", first_open).where(F.col("seq") >= F.col("__first_open"))
+
+    ordered = Window.partitionBy(k).orderBy("seq")
+    prev_seq = F.lag("seq").over(ordered)
+    gap = prev_seq.isNull() | (F.lit(hard_deletes) & (F.col("seq") - prev_seq > 1))
+    rows = rows.withColumn("__gap", gap.cast("int"))
+    rows = rows.withColumn("__stretch", F.sum("__gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    stretch = Window.partitionBy(k, "__stretch")
+    rows = (rows.withColumn("__start_seq", F.min(F.when(F.col("__single"), F.col("seq"))).over(stretch))
+            .withColumn("__end_seq", F.max("seq").over(stretch)))
+
+    # Per stretch with a single-row extract: when its episode ended (the next extract's time, if
+    # the key is missing from it) and when the previous episode ended.
+    ends = rows.where(F.col("__start_seq").isNotNull()).select(k, "__stretch", "__end_seq").distinct()
+    next_time = seq.select(F.col("seq").alias("__next_seq"), F.col(time_col).alias("__closed_at"))
+    ends = ends.join(next_time, F.col("__next_seq") == F.col("__end_seq") + 1, "left")
+    if not hard_deletes:
+        ends = ends.withColumn("__closed_at", F.lit(None).cast(T.TimestampNTZType()))
+    episodes = Window.partitionBy(k).orderBy("__stretch")
+    ends = (ends.withColumn("__prev_closed", F.lag("__closed_at").over(episodes))
+            .withColumn("__episode_no", F.row_number().over(episodes))
+            .select(k, "__stretch", "__closed_at", "__prev_closed", "__episode_no"))
+    rows = rows.where(F.col("__start_seq").isNotNull() & (F.col("seq") >= F.col("__start_seq"))).join(
+        ends, [k, "__stretch"])
+
+    within = Window.partitionBy(k, "__stretch").orderBy("seq")
+    best_before = F.max(u).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    is_start = F.col("seq") == F.col("__start_seq")
+    run_time = F.col(time_col)
+    start_at = F.when(F.col("__episode_no") == 1, u).when(
+        u.isNotNull() & (u > F.col("__prev_closed")), u).otherwise(run_time)
+    rows = (rows.withColumn("__opened_at", F.max(F.when(is_start, start_at)).over(
+        Window.partitionBy(k, "__stretch"))).withColumn("__best_before", best_before))
+    best = F.col("__best_before")
+    versions = rows.where(is_start | (F.col("__single") & u.isNotNull() & (best.isNull() | (u > best))))
+    vf = F.when(is_start, F.col("__opened_at")).otherwise(F.greatest(u, F.col("__opened_at")))
+    versions = versions.withColumn("valid_from", vf.cast(T.TimestampNTZType()))
+    next_vf = F.lead("valid_from").over(within)
+    return versions.select(
+        *cols, "valid_from",
+        F.coalesce(next_vf, F.col("__closed_at")).cast(T.TimestampNTZType()).alias("valid_to"),
+        scd_id(F.col(k), F.col("valid_from"), run_time).alias("scd_id"))

@@ -182,8 +182,12 @@ def customer_snapshot_replay_keep_deletes(spark: SparkSession, source_root: str,
 
 def customer_history_as_of(spark: SparkSession, source_root: str, as_of: str = "2024-11-15 00:00:00",
                            root: str | None = None) -> DataFrame:
-    """Each customer as the history recorded them at ``as_of``."""
-    h = customer_snapshot_replay(spark, source_root, root)
+    """Each customer as the history recorded them at ``as_of``.
+
+    With a history ``root`` the stored history is brought up to date and read; without one the
+    same history is computed in one pass from the extracts (:func:`history_backfill`).
+    """
+    h = customer_snapshot_replay(spark, source_root, root) if root else history_backfill(spark, source_root)
     return history.as_of(h, F.lit(as_of).cast(T.TimestampNTZType()), CUSTOMER_COLUMNS + ["valid_from"])
 
 
@@ -192,3 +196,10 @@ def snapshot_run_report(spark: SparkSession, source_root: str, root: str | None
     root = job_root(spark, root, "customer_snapshot")
     replay(spark, read_source(spark, source_root, "customer_extracts"), root)
     return read_run_log(spark, root)
+
+
+def history_backfill(spark: SparkSession, source_root: str, hard_deletes: bool = True) -> DataFrame:
+    """The customer history over every extract, computed in one pass (same versions as the
+    run-by-run replay); for rebuilding a history from stored extracts."""
+    extracts = read_source(spark, source_root, "customer_extracts")
+    return history.backfill(extracts, CUSTOMER_HISTORY, hard_deletes).select(*HISTORY_COLUMNS)

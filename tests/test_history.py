@@ -79,6 +79,10 @@ def test_four_run_example(spark, out_dir):
     assert by_key[2] == [(_ts("01-01 00:00:00"), None)]
     assert by_key[3] == [(_ts("01-01 00:00:00"), _ts("02-10 00:00:00")), (_ts("03-10 00:00:00"), None)]
     assert by_key[4] == [(_ts("02-05 00:00:00"), None)]
+    from martkit.operators import history
+    filled = history.backfill(df, history_jobs.CUSTOMER_HISTORY).collect()
+    key = ["customer_id", "valid_from", "valid_to", "scd_id"]
+    assert sorted(tuple(r[c] for c in key) for r in filled) == sorted(tuple(r[c] for c in key) for r in h)
 
 
 def test_as_of_picks_one_version(spark, sf001, out_dir):
@@ -97,3 +101,22 @@ def test_versions_of_a_key_never_overlap(spark, sf001, out_dir):
         starts = g["valid_from"].tolist()
         assert all(ends[i] <= starts[i + 1] for i in range(len(starts) - 1))
         assert all(s <= e for s, e in zip(starts, ends))
+
+
+@pytest.mark.parametrize("hard_deletes", [True, False])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_pass_backfill_equals_replay(spark, request, out_dir, which, hard_deletes):
+    from martkit.operators import history
+    root = request.getfixturevalue(which)
+    extracts = spark.read.parquet(f"{root}/customer_extracts.parquet")
+    replayed = history_jobs.replay(spark, extracts, out_dir, hard_deletes).toPandas()
+    filled = history.backfill(extracts, history_jobs.CUSTOMER_HISTORY, hard_deletes).toPandas()
+    cols = HISTORY + ["scd_id"]
+    assert norm_rows(filled, cols) == norm_rows(replayed, cols)
+
+
+def test_as_of_from_backfill_equals_stored_history(spark, odd, out_dir):
+    stored = history_jobs.customer_history_as_of(spark, odd, root=out_dir).toPandas()
+    computed = history_jobs.customer_history_as_of(spark, odd).toPandas()
+    cols = list(stored.columns)
+    assert norm_rows(stored, cols) == norm_rows(computed, cols) and len(stored) > 0
