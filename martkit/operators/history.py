@@ -187,13 +187,13 @@ def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
     * within a stretch, a version opens at each row whose ``updated_at`` beats every earlier one
       of the stretch, at the later of that ``updated_at`` and the stretch's opening time.
 
-    Extract times are one row per extract and are broadcast. Per key the work is bounded by the
-    number of extracts.
+    Extract times are one row per extract; adaptive execution broadcasts them once it has
+    measured them small. Per key the work is bounded by the number of extracts.
     """
     k = spec.key
     cols = list(spec.columns)
     times = extracts.select(time_col).distinct()
-    seq = F.broadcast(times.withColumn("seq", F.dense_rank().over(Window.orderBy(time_col))))
+    seq = times.withColumn("seq", F.dense_rank().over(Window.orderBy(time_col)))
 
     d = extracts.select(time_col, *cols).dropDuplicates()
     per_extract = Window.partitionBy(time_col, k)

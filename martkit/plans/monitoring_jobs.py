@@ -32,15 +32,16 @@ def silent_changes(extracts: DataFrame) -> DataFrame:
     those whose tracked columns changed without a later ``updated_at``.
 
     Exact repeats count once and customers with differing rows in an extract are left out. The
-    extract sequence (one row per extract) is broadcast; rows are compared per customer with a
-    window ordered by that sequence, so each customer is one small group.
+    extract sequence has one row per extract (adaptive execution broadcasts it once measured);
+    rows are compared per customer with a window ordered by that sequence, so each customer is one
+    small group.
     """
     times = extracts.select("extract_ts").distinct()
     seq = times.withColumn("seq", F.dense_rank().over(Window.orderBy("extract_ts")))
     rows = extracts.select("extract_ts", *CUSTOMER_COLUMNS).dropDuplicates()
     single = (rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("extract_ts", "customer_id")))
               .where(F.col("__n") == 1).drop("__n"))
-    ordered = single.join(F.broadcast(seq), "extract_ts")
+    ordered = single.join(seq, "extract_ts")
     w = Window.partitionBy("customer_id").orderBy("seq")
     prev = {c: F.lag(c).over(w) for c in TRACKED + ["updated_at", "seq"]}
     compared = ordered.select("extract_ts", "seq", *TRACKED, "updated_at",
