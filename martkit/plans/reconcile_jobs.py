@@ -66,7 +66,7 @@ def csv_roundtrip(spark: SparkSession, source_root: str, folder: str | None = No
     """Export the count report as CSV with a header line and read it back with declared types."""
     folder = job_root(spark, folder, "count_report_csv")
     export_csv(table_counts(spark, source_root, environment), folder)
-    return import_csv(spark, folder, COUNTS_SCHEMA)
+    return import_csv(spark, folder, COUNTS_SCHEMA).orderBy("table_name")
 
 
 def reconcile_counts(spark: SparkSession, source_root: str) -> DataFrame:
