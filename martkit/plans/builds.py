@@ -212,3 +212,18 @@ def warehouse_build(spark: SparkSession, source_root: str, root: str | None = No
     tables = build_marts(spark, source_root, root, resolve_run_ts(spark, run_ts), environment)
     store(spark, run_checks(tables), root, CHECKS_SCHEMA, "check_results")
     return _count_rows(spark, {name: layer_path(root, MARTS_SCHEMA, name) for name in MART_NAMES})
+
+
+def main(argv: list[str]) -> int:
+    """``python -m martkit.plans.builds <raw-folder> <warehouse-root> [run_ts]``: the daily build."""
+    spark = SparkSession.builder.getOrCreate()
+    from martkit.session import tune
+    tune(spark)
+    run_ts = argv[2] if len(argv) > 2 else None
+    warehouse_build(spark, argv[0], argv[1], run_ts).show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+    sys.exit(main(sys.argv[1:]))

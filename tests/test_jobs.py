@@ -103,3 +103,24 @@ def test_dictionary_filters(spark, sf001):
     assert [r["column_id"] for r in c] == sorted(r["column_id"] for r in c) and len(c) == 7
     k = migration_jobs.dictionary_primary_keys(spark, sf001, "retail_legacy", "orders_archive").collect()
     assert [r["column_position"] for r in k] == sorted(r["column_position"] for r in k)
+
+
+def test_rerun_of_the_daily_build_leaves_identical_tables(spark, odd, out_dir):
+    from martkit.plans import builds
+    from martkit.sources.sinks import layer_path
+
+    def snapshot():
+        out = {}
+        for name in builds.MART_NAMES:
+            df = spark.read.parquet(layer_path(out_dir, builds.MARTS_SCHEMA, name))
+            out[name] = norm_rows(df.toPandas(), sorted(df.columns))
+        return out
+
+    first = builds.warehouse_build(spark, odd, out_dir, run_ts="2025-01-01 00:00:00").collect()
+    before = snapshot()
+    second = builds.warehouse_build(spark, odd, out_dir, run_ts="2025-01-01 00:00:00").collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert snapshot() == before
+    checks_stored = spark.read.parquet(layer_path(out_dir, builds.CHECKS_SCHEMA, "check_results"))
+    assert checks_stored.count() == 54
+    assert spark.table("transformed_data.fact_orders").count() == spark.read.parquet(f"{odd}/retail_orders.parquet").count()
