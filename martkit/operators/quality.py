@@ -38,6 +38,19 @@ def check_not_null(df: DataFrame, table_name: str, column: str, row_key: str) ->
         F.col(row_key).alias("row_key"))
 
 
+def check_not_null_columns(df: DataFrame, table_name: str, columns: list[str], row_key: str) -> DataFrame:
+    """:func:`check_not_null` for several columns of one table in a single scan.
+
+    Rows with a null in any of the columns are kept once, then give one result row per null
+    column, so the table is read once however many columns are bound.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.where(any_null).select(
+        F.lit(table_name).alias("table_name"), F.explode(nulls).alias("column_name"),
+        F.col(row_key).alias("row_key"))
+
+
 def check_accepted_values(df: DataFrame, table_name: str, column: str, values) -> DataFrame:
     """Distinct non-null values outside ``values`` (exact match) with their row counts."""
     values = list(values)

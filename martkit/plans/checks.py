@@ -159,8 +159,8 @@ def check_not_null(spark: SparkSession, source_root: str) -> DataFrame:
     required = {"customers": ("customer_id", ["customer_id", "email"]),
                 "retail_orders": ("order_id", ["order_id", "customer_id", "order_date", "order_total"]),
                 "products": ("product_id", ["product_id", "product_name", "price"])}
-    return quality.union_all([quality.check_not_null(s[t], t, c, key)
-                              for t, (key, cols) in required.items() for c in cols])
+    return quality.union_all([quality.check_not_null_columns(s[t], t, cols, key)
+                              for t, (key, cols) in required.items()])
 
 
 def check_accepted_values(spark: SparkSession, source_root: str) -> DataFrame:

@@ -111,3 +111,12 @@ def test_suite_agrees_with_the_single_checks(spark, odd):
     assert suite[("retail_orders", "customer_id", "relationships")] == checks.check_relationships(spark, odd).count()
     assert suite[("stg_customers", None, "email_format")] == checks.check_email_format(spark, odd).count()
     assert suite[("fact_orders", None, "order_total")] == checks.check_order_total(spark, odd).count()
+
+
+def test_not_null_in_one_scan_equals_one_check_per_column(spark, odd):
+    orders = spark.read.parquet(f"{odd}/retail_orders.parquet")
+    cols = ["order_id", "customer_id", "order_date", "order_total"]
+    fused = quality.check_not_null_columns(orders, "retail_orders", cols, "order_id")
+    single = quality.union_all([quality.check_not_null(orders, "retail_orders", c, "order_id") for c in cols])
+    assert sorted(map(tuple, fused.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
+    assert fused.count() > 0
