@@ -57,13 +57,22 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 # reproduces its tables exactly. Jobs use an explicit ``run_ts`` first, then this setting, then
 # the current time.
 RUN_TS_CONF = "martkit.run_ts"
+_pinned_run_ts: str | None = None
+
+
+def pin_run_ts(run_ts: str | None) -> None:
+    """Set a process-wide load time (for example the scheduler's logical date) used by jobs that
+    get no ``run_ts`` and run in a session without :data:`RUN_TS_CONF`; None removes it."""
+    global _pinned_run_ts
+    _pinned_run_ts = run_ts
 
 
 def resolve_run_ts(spark: SparkSession, run_ts=None):
-    """The load time for a job: ``run_ts`` if given, else :data:`RUN_TS_CONF`, else None (now)."""
+    """The load time for a job: ``run_ts`` if given, else :data:`RUN_TS_CONF`, else the pinned
+    process-wide time, else None (the query's start time)."""
     if run_ts is not None:
         return run_ts
-    return spark.conf.get(RUN_TS_CONF, None) or None
+    return spark.conf.get(RUN_TS_CONF, None) or _pinned_run_ts
 
 
 def job_root(spark: SparkSession, root: str | None, purpose: str) -> str:
