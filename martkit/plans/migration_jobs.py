@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martkit.functions.conversion import conversion_failed, convert_text
 from martkit.functions.types import is_fixed_char
 from martkit.operators import dictionary
-from martkit.session import job_root, materialize
+from martkit.session import job_root
 from martkit.sources.sinks import layer_path, read_table, write_table
 from martkit.sources.tables import read_source
 
@@ -108,14 +108,19 @@ def archive_orders_migrate(spark: SparkSession, source_root: str, root: str | No
     flags = [f"__failed_{c}" for c in names]
     failed_columns = F.array_compact(F.array(*[F.when(F.col(f), F.lit(c)) for c, f in zip(names, flags)]))
     any_failed = F.size(failed_columns) > 0
-    checked = materialize(conformed.withColumn("failed_columns", failed_columns))
-    bad = checked.where(any_failed).select(*[f"raw_{c}" for c in names], *LINE_COLUMNS, "failed_columns")
-    write_table(bad, layer_path(root, "quarantine", "orders_archive_rejects"))
-    good = checked.where(~any_failed).select(*names, *LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
-    path = write_table(good, layer_path(root, "transformed_data", "orders_archive"))
-    stats = reduce(DataFrame.unionByName, [
-        checked.agg(F.count(F.lit(1)).alias("lines")).select(F.lit("read").alias("step"), "lines"),
-        read_table(spark, path).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("written").alias("step"), "lines"),
-        checked.where(any_failed).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("quarantined").alias("step"), "lines")])
-    write_table(stats, layer_path(root, "quarantine", "orders_archive_run"))
+    # The checked lines feed the rejects, the archive and the line counts: keep them for those
+    # (a lost executor recomputes its part from the export).
+    checked = conformed.withColumn("failed_columns", failed_columns).persist()
+    try:
+        bad = checked.where(any_failed).select(*[f"raw_{c}" for c in names], *LINE_COLUMNS, "failed_columns")
+        write_table(bad, layer_path(root, "quarantine", "orders_archive_rejects"))
+        good = checked.where(~any_failed).select(*names, *LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+        path = write_table(good, layer_path(root, "transformed_data", "orders_archive"))
+        stats = reduce(DataFrame.unionByName, [
+            checked.agg(F.count(F.lit(1)).alias("lines")).select(F.lit("read").alias("step"), "lines"),
+            read_table(spark, path).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("written").alias("step"), "lines"),
+            checked.where(any_failed).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("quarantined").alias("step"), "lines")])
+        write_table(stats, layer_path(root, "quarantine", "orders_archive_run"))
+    finally:
+        checked.unpersist()
     return read_table(spark, path, names + LINE_COLUMNS)
