@@ -173,23 +173,9 @@ def as_of(history: DataFrame, moment: Column, columns: list[str]) -> DataFrame:
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))).select(*columns)
 
 
-def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
-             time_col: str = "extract_ts") -> DataFrame:
-    """The history that applying every extract in time order would build, computed in one pass.
-
-    Instead of one join per extract, all extracts are clustered once by key and each key's rows
-    are read in extract order with window functions:
-
-    * rows before the key's first row with an ``updated_at`` are skipped (it was never open);
-    * with hard deletes, a missing extract ends a stretch of presence: an open key closes at that
-      extract's time; the next stretch with a single-row extract reopens it (at its
-      ``updated_at`` if that is after the close, else at that extract's time);
-    * within a stretch, a version opens at each row whose ``updated_at`` beats every earlier one
-      of the stretch, at the later of that ``updated_at`` and the stretch's opening time.
-
-    Extract times are one row per extract; adaptive execution broadcasts them once it has
-    measured them small. Per key the work is bounded by the number of extracts.
-    """
+def _episodes(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool, time_col: str):
+    """Shared first steps of the one-pass history: the extract sequence, each key's single or
+    multi row per extract, and the rows of open episodes with their start, end and close times."""
     k = spec.key
     cols = list(spec.columns)
     times = extracts.select(time_col).distinct()
@@ -200,13 +186,14 @@ def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
     d = (d.withColumn("__n", F.count(F.lit(1)).over(per_extract))
          .withColumn("__r", F.row_number().over(per_extract.orderBy(*cols))).where(F.col("__r") == 1))
     multi = F.col("__n") > 1
-    rows = d.select(time_col, k, *[F.when(~multi, F.col(c)).alias(c) for c in cols if c != k],
-                    (~multi).alias("__single")).join(seq, time_col)
+    present = d.select(time_col, k, *[F.when(~multi, F.col(c)).alias(c) for c in cols if c != k],
+                       (~multi).alias("__single")).join(seq, time_col)
 
     u = F.col(spec.updated_at)
     by_key = Window.partitionBy(k)
     first_open = F.min(F.when(F.col("__single") & u.isNotNull(), F.col("seq"))).over(by_key)
-    rows = rows.withColumn("__first_open", first_open).where(F.col("seq") >= F.col("__first_open"))
+    present = present.withColumn("__first_open", first_open)
+    rows = present.where(F.col("seq") >= F.col("__first_open"))
 
     ordered = Window.partitionBy(k).orderBy("seq")
     prev_seq = F.lag("seq").over(ordered)
@@ -218,9 +205,9 @@ def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
     rows = (rows.withColumn("__start_seq", F.min(F.when(F.col("__single"), F.col("seq"))).over(stretch))
             .withColumn("__end_seq", F.max("seq").over(stretch)))
 
-    # Per stretch with a single-row extract: when its episode ended (the next extract's time, if
-    # the key is missing from it) and when the previous episode ended.
-    ends = rows.where(F.col("__start_seq").isNotNull()).select(k, "__stretch", "__end_seq").distinct()
+    # Per stretch with a single-row extract (an episode): when it closed (the next extract's
+    # time, when the key is missing from it) and when the previous episode closed.
+    ends = rows.where(F.col("__start_seq").isNotNull()).select(k, "__stretch", "__start_seq", "__end_seq").distinct()
     next_time = seq.select(F.col("seq").alias("__next_seq"), F.col(time_col).alias("__closed_at"))
     ends = ends.join(next_time, F.col("__next_seq") == F.col("__end_seq") + 1, "left")
     if not hard_deletes:
@@ -228,24 +215,81 @@ def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
     episodes = Window.partitionBy(k).orderBy("__stretch")
     ends = (ends.withColumn("__prev_closed", F.lag("__closed_at").over(episodes))
             .withColumn("__episode_no", F.row_number().over(episodes))
-            .select(k, "__stretch", "__closed_at", "__prev_closed", "__episode_no"))
+            .select(k, "__stretch", "__start_seq", "__end_seq", "__closed_at", "__prev_closed", "__episode_no"))
     rows = rows.where(F.col("__start_seq").isNotNull() & (F.col("seq") >= F.col("__start_seq"))).join(
-        ends, [k, "__stretch"])
+        ends.drop("__start_seq", "__end_seq"), [k, "__stretch"])
 
     within = Window.partitionBy(k, "__stretch").orderBy("seq")
     best_before = F.max(u).over(within.rowsBetween(Window.unboundedPreceding, -1))
     is_start = F.col("seq") == F.col("__start_seq")
-    run_time = F.col(time_col)
     start_at = F.when(F.col("__episode_no") == 1, u).when(
-        u.isNotNull() & (u > F.col("__prev_closed")), u).otherwise(run_time)
+        u.isNotNull() & (u > F.col("__prev_closed")), u).otherwise(F.col(time_col))
     rows = (rows.withColumn("__opened_at", F.max(F.when(is_start, start_at)).over(
         Window.partitionBy(k, "__stretch"))).withColumn("__best_before", best_before))
     best = F.col("__best_before")
     versions = rows.where(is_start | (F.col("__single") & u.isNotNull() & (best.isNull() | (u > best))))
-    vf = F.when(is_start, F.col("__opened_at")).otherwise(F.greatest(u, F.col("__opened_at")))
+    versions = versions.withColumn("__is_start", is_start)
+    return seq, present, versions, ends
+
+
+def backfill(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
+             time_col: str = "extract_ts") -> DataFrame:
+    """The history that applying every extract in time order would build, computed in one pass.
+
+    Instead of one join per extract, all extracts are clustered once by key and each key's rows
+    are read in extract order with window functions:
+
+    * rows before the key's first row with an ``updated_at`` are skipped (it was never open);
+    * with hard deletes, a missing extract ends a stretch of presence: an open key closes at that
+      extract's time; the next stretch with a single-row extract reopens it (at its
+      ``updated_at`` if that is after the close, else at that extract's time);
+    * within a stretch, a version opens at each row whose ``updated_at`` beats every earlier one
+      of the stretch, at the later of that ``updated_at`` and the stretch's opening time.
+
+    Extract times are one row per extract; adaptive execution broadcasts them once it has
+    measured them small. Per key the work is bounded by the number of extracts.
+    """
+    k = spec.key
+    _, _, versions, _ = _episodes(extracts, spec, hard_deletes, time_col)
+    u = F.col(spec.updated_at)
+    vf = F.when(F.col("__is_start"), F.col("__opened_at")).otherwise(F.greatest(u, F.col("__opened_at")))
     versions = versions.withColumn("valid_from", vf.cast(T.TimestampNTZType()))
-    next_vf = F.lead("valid_from").over(within)
+    next_vf = F.lead("valid_from").over(Window.partitionBy(k, "__stretch").orderBy("seq"))
     return versions.select(
-        *cols, "valid_from",
+        *spec.columns, "valid_from",
         F.coalesce(next_vf, F.col("__closed_at")).cast(T.TimestampNTZType()).alias("valid_to"),
-        scd_id(F.col(k), F.col("valid_from"), run_time).alias("scd_id"))
+        scd_id(F.col(k), F.col("valid_from"), F.col(time_col)).alias("scd_id"))
+
+
+def backfill_run_report(extracts: DataFrame, spec: HistorySpec, hard_deletes: bool = True,
+                        time_col: str = "extract_ts") -> DataFrame:
+    """Per extract, the counts its run would report, from the same one-pass computation:
+    rows read, keys opened new, versioned, deleted and reopened, keys skipped, and open versions
+    after the run. Every count is aggregated per extract (one small row each) before the
+    per-extract rows are joined."""
+    seq, present, versions, ends = _episodes(extracts, spec, hard_deletes, time_col)
+    u = F.col(spec.updated_at)
+
+    def per_seq(df, at, name):
+        return df.groupBy(at.alias("seq")).agg(F.count(F.lit(1)).alias(name))
+
+    rows_read = extracts.groupBy(time_col).agg(F.count(F.lit(1)).alias("rows_read")).join(seq, time_col)
+    starts = versions.where(F.col("__is_start"))
+    opened_new = per_seq(starts.where(F.col("__episode_no") == 1), F.col("seq"), "opened_new")
+    reopened = per_seq(starts.where(F.col("__episode_no") > 1), F.col("seq"), "reopened")
+    versioned = per_seq(versions.where(~F.col("__is_start")), F.col("seq"), "versioned")
+    deleted = per_seq(ends.where(F.col("__closed_at").isNotNull()), F.col("__end_seq") + 1, "deleted")
+    never_opened = F.col("__first_open").isNull() | (F.col("seq") < F.col("__first_open"))
+    skipped = per_seq(present.where(~F.col("__single") | (never_opened & u.isNull())), F.col("seq"), "skipped")
+    opens = ends.groupBy(F.col("__start_seq").alias("seq")).agg(F.count(F.lit(1)).alias("__plus"))
+    closes = (ends.where(F.col("__closed_at").isNotNull())
+              .groupBy((F.col("__end_seq") + 1).alias("seq")).agg(F.count(F.lit(1)).alias("__minus")))
+    out = rows_read
+    for part in (opened_new, versioned, deleted, reopened, skipped, opens, closes):
+        out = out.join(part, "seq", "left")
+    counts = ["opened_new", "versioned", "deleted", "reopened", "skipped", "__plus", "__minus"]
+    out = out.select(time_col, "seq", "rows_read", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    running = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    out = out.withColumn("open_after", F.sum(F.col("__plus") - F.col("__minus")).over(running).cast("bigint"))
+    return out.select(time_col, F.col("rows_read").cast("bigint").alias("rows_read"), "opened_new", "versioned",
+                      "deleted", "reopened", "skipped", "open_after")

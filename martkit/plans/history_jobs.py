@@ -192,9 +192,15 @@ def customer_history_as_of(spark: SparkSession, source_root: str, as_of: str = "
 
 
 def snapshot_run_report(spark: SparkSession, source_root: str, root: str | None = None) -> DataFrame:
-    """Per history run: rows read, new, versioned, deleted, reopened and skipped keys, open after."""
-    root = job_root(spark, root, "customer_snapshot")
-    replay(spark, read_source(spark, source_root, "customer_extracts"), root)
+    """Per history run: rows read, new, versioned, deleted, reopened and skipped keys, open after.
+
+    With a history ``root`` the stored history is brought up to date and its run log is read;
+    without one the same counts are computed in one pass from the extracts.
+    """
+    extracts = read_source(spark, source_root, "customer_extracts")
+    if not root:
+        return history.backfill_run_report(extracts, CUSTOMER_HISTORY)
+    replay(spark, extracts, root)
     return read_run_log(spark, root)
 
 

@@ -29,8 +29,9 @@ def test_replay_matches_reference(spark, request, out_dir, which, hard_deletes):
     assert (got.groupby("customer_id")["valid_to"].apply(lambda s: s.isna().sum()) <= 1).all()
 
 
-def test_run_report_matches_reference(spark, sf001, out_dir):
-    got = history_jobs.snapshot_run_report(spark, sf001, out_dir).toPandas()
+@pytest.mark.parametrize("stored", [True, False])
+def test_run_report_matches_reference(spark, sf001, out_dir, stored):
+    got = history_jobs.snapshot_run_report(spark, sf001, out_dir if stored else None).toPandas()
     _, report = reference_replay(_extracts(sf001))
     cols = ["extract_ts", "rows_read", "opened_new", "versioned", "deleted", "reopened", "skipped", "open_after"]
     assert norm_rows(got, cols) == norm_rows(pd.DataFrame(report), cols)
@@ -120,3 +121,15 @@ def test_as_of_from_backfill_equals_stored_history(spark, odd, out_dir):
     computed = history_jobs.customer_history_as_of(spark, odd).toPandas()
     cols = list(stored.columns)
     assert norm_rows(stored, cols) == norm_rows(computed, cols) and len(stored) > 0
+
+
+@pytest.mark.parametrize("hard_deletes", [True, False])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_pass_run_report_matches_reference(spark, request, which, hard_deletes):
+    from martkit.operators import history
+    root = request.getfixturevalue(which)
+    extracts = spark.read.parquet(f"{root}/customer_extracts.parquet")
+    got = history.backfill_run_report(extracts, history_jobs.CUSTOMER_HISTORY, hard_deletes).toPandas()
+    _, report = reference_replay(_extracts(root), hard_deletes)
+    cols = ["extract_ts", "rows_read", "opened_new", "versioned", "deleted", "reopened", "skipped", "open_after"]
+    assert norm_rows(got, cols) == norm_rows(pd.DataFrame(report), cols)
