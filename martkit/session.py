@@ -25,9 +25,10 @@ RECOMMENDED_CONF = {
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a session (runtime settings only)."""
+    """Apply :data:`RECOMMENDED_CONF` to a session, except where the session has its own setting."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
