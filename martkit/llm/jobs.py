@@ -2,15 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.llm import near_dedup
+from martkit.llm import language_id, near_dedup, packing, repeated_passages, sharding
+
+SHARDS = 8
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their id, from which no model learns."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids in sequences of 1024, with a checksum of each piece."""
+    return (packing.pack_sequences(documents(spark, tables_dir))
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, its place there, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    placed = documents(spark, tables_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), sharding.shard_of("doc_id", [1.0] * SHARDS).alias("shard"),
+        sharding.shard_of("doc_id", [1.0] * (SHARDS + 1)).alias("grown_shard"))
+    return (sharding.number_within_shards(placed, "shard", ["doc_id", "text_crc32", "size"])
+            .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, one of each group kept."""
     return near_dedup.near_duplicates(documents(spark, tables_dir), width=2)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the others."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, tables_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    model = language_id.train(docs.where(~held_out()))
+    return (language_id.identify(docs, model)
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))

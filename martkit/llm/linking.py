@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from martkit.session import materialize
 
-_PACKED = "part int, owners binary, firsts binary, keys binary"
+# Keys as steps from one to the next and owners as distances from the smallest, in as few bytes as
+# hold them, with their number; or links that are settled already, in full and without a number.
+_PACKED = "part int, owners binary, firsts binary, keys binary, squeezed int"
 
 
 def shuffle_parts(df: DataFrame) -> int:
@@ -47,25 +49,28 @@ def shared_keys(items: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[t
                 keys, owners, firsts, new = _by_key(keys, owners)
                 part = ((keys[new] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-                sent = [(p, owners[new][a:b].tobytes(), None, keys[new][a:b].tobytes())
+                key, owner = keys[new], owners[new]
+                sent = [(p, _squeeze(owner[a:b] - owner[a:b].min()), owner[a:b].min().tobytes(),
+                         _squeeze(np.diff(key[a:b], prepend=np.uint64(0))[1:]) + key[a].tobytes(), int(b - a))
                         for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
                 linked = owners != firsts
                 if linked.any():  # settled here; they only pass through the shuffle
                     at = int(keys[0] % np.uint64(parts))
-                    sent.append((at, owners[linked].tobytes(), firsts[linked].tobytes(), keys[linked].tobytes()))
-                yield _rows(sent, ["part", "owners", "firsts", "keys"],
-                            [pa.int32(), pa.binary(), pa.binary(), pa.binary()])
+                    sent.append((at, owners[linked].tobytes(), firsts[linked].tobytes(), keys[linked].tobytes(), None))
+                yield _rows(sent, ["part", "owners", "firsts", "keys", "squeezed"],
+                            [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int32()])
 
     def link(batches):
         open_keys, open_owners = [], []
         for batch in batches:
             for row in batch.to_pylist():
-                keys, owners = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["owners"], np.int64)
-                if row["firsts"] is None:
-                    open_keys.append(keys)
-                    open_owners.append(owners)
+                firsts = np.frombuffer(row["firsts"], np.int64)
+                if n := row["squeezed"]:
+                    start = np.frombuffer(row["keys"][-8:], np.uint64)
+                    open_keys.append(np.cumsum(np.r_[start, _widen(row["keys"][:-8], n - 1)], dtype=np.uint64))
+                    open_owners.append(_widen(row["owners"], n).view(np.int64) + firsts)
                 else:
-                    yield from out(keys, owners, np.frombuffer(row["firsts"], np.int64))
+                    yield from out(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["owners"], np.int64), firsts)
         if open_keys:
             keys, owners, firsts, _ = _by_key(np.concatenate(open_keys), np.concatenate(open_owners))
             linked = owners != firsts
@@ -98,6 +103,21 @@ def _by_key(keys: np.ndarray, owners: np.ndarray):
     return keys, owners, owners[new][np.cumsum(new) - 1], new
 
 
+def _squeeze(x: np.ndarray) -> bytes:
+    """64-bit values in the smallest number of bytes that holds each of them."""
+    if not len(x):
+        return b""
+    width = max(1, (int(x.view(np.uint64).max()).bit_length() + 7) // 8)
+    return x.astype("<i8" if x.dtype == np.int64 else "<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _widen(data: bytes, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        out[:, :len(data) // n] = np.frombuffer(data, np.uint8).reshape(n, -1)
+    return out.view("<u8").ravel()
+
+
 def _rows(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)], names)
