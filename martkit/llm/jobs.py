@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language_id, near_dedup, packing, repeated_passages, sharding
+from martkit.llm import (conversations, decontamination, language_id, line_dedup, near_dedup, packing,
+                         repeated_passages, sharding, toxicity)
 
 SHARDS = 8
 
@@ -53,3 +54,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out()))
     return (language_id.identify(docs, model)
             .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is toxic, learned from four fifths of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out()).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def whole_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged conversation that is no beginning of a longer one, rendered for training."""
+    return conversations.collapse_snapshots(spark.read.parquet(f"{tables_dir}/conversations.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, with their groups."""
+    return line_dedup.remove_repeated_lines(documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontamination.find_benchmark_items(documents(spark, tables_dir),
+                                                spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
