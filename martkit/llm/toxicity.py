@@ -18,10 +18,9 @@ from martkit.session import materialize
 # the text, and so many words of clean ones.
 TRAINING_TEXTS, CLEAN_WORDS = 2000, 20_000
 LANDMARKS, FRAGMENTS = 64, (6, 8)
-# Share of the toxic texts that a letter run must occur in to become a landmark.
-LEAST_SHARE = 0.015
-# How many times more frequent among toxic texts than among clean ones it must be.
-LEAST_ODDS = 3
+# A letter run becomes a landmark if it is so many times more frequent among toxic texts, and if
+# chance would not explain that: the log likelihood ratio of its counts is at least this.
+LEAST_ODDS, LEAST_EVIDENCE = 3, 15
 SUBSEQUENCE, DECAY = 3, 0.6
 LONGEST, OVERLAP = 24, 8
 CACHE_WORDS = 300_000
@@ -108,7 +107,7 @@ class ToxicityModel:
         for start in range(0, len(order), 1000):
             part = order[start:start + 1000]
             out[part] = kernel(words[part].tolist(), self.landmarks) @ self.weights + self.offset
-        return out
+        return np.minimum(out, 1.0)  # beyond the margin of the machine, more is no stronger sign
 
 
 def _machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
@@ -159,8 +158,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
 
     seen = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     odds = (F.col("toxic") / seen.get(1, 1)) / ((F.col("clean") + 0.5) / seen.get(0, 1))
+    share_toxic = seen.get(1, 1) / max(1, sum(seen.values()))
+    n = F.col("toxic") + F.col("clean")
+    evidence = (F.col("toxic") * F.log(F.col("toxic") / (n * share_toxic))
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share_toxic)))).otherwise(0.0))
     runs = (count(lambda w: [w[i:i + n] for n in FRAGMENTS for i in range(max(1, len(w) - n + 1))])
-            .where((F.col("toxic") >= max(3, LEAST_SHARE * seen.get(1, 1))) & (odds > LEAST_ODDS)).orderBy((F.col("toxic") * F.log(odds)).desc(), "part").limit(1000).collect())
+            .where((F.col("toxic") >= 3) & (odds > LEAST_ODDS)).withColumn("evidence", evidence)
+            .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "part").limit(1000).collect())
     landmarks: list[bytes] = []
     for r in runs:
         part = bytes(r.part)
