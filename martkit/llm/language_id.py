@@ -34,33 +34,39 @@ def runs(word: bytes, n: int) -> list[bytes]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+@dataclass
+class Table:
+    """Log frequency in each language of many strings: a row number for each string, and the rows."""
+
+    row: dict[bytes, int]
+    logs: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict[bytes, int], counts: np.ndarray) -> Table:
+        counts = counts + 0.1
+        logs = np.log(counts / counts.sum(0))
+        return cls(row, (logs - logs.mean(1, keepdims=True)).astype(np.float32))
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language: of known words, and of character runs by length."""
+    """What is known of each language: its words, and its character runs by length."""
 
     languages: list[str]
-    words: dict[bytes, np.ndarray]
-    runs: list[dict[bytes, np.ndarray]]
+    words: Table
+    runs: list[Table]
 
     def score(self, word: bytes) -> np.ndarray:
         """Log frequency of the word in each language; of its longest known runs if it is new."""
-        if (known := self.words.get(word)) is not None:
-            return known
+        if (at := self.words.row.get(word)) is not None:
+            return self.words.logs[at]
         for n in range(LONGEST_RUN, 0, -1):
             table = self.runs[n - 1]
-            if found := [table[r] for r in runs(word, n) if r in table]:
-                return np.mean(found, axis=0)
+            if found := [table.row[r] for r in runs(word, n) if r in table.row]:
+                return table.logs[found].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
 
-def _log_frequencies(counts: dict[bytes, np.ndarray]) -> dict[bytes, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.1
-    logs = np.log(table / table.sum(0))
-    return dict(zip(counts, (logs - logs.mean(1, keepdims=True)).astype(np.float32), strict=True))
-
-
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from texts whose language is given.
 
@@ -71,7 +77,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, [{} for _ in range(LONGEST_RUN)])
+        return LanguageModel([], Table({}, np.zeros((0, 0))), [])
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TRAINING_TEXTS / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -91,15 +97,18 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     languages = sorted(sizes)
     total = sum((F.col(f"`{x}`") for x in languages[1:]), F.col(f"`{languages[0]}`"))
     top = counted.orderBy(total.desc(), "word").limit(KNOWN_WORDS).collect()
-    words = {bytes(r["word"]): np.array(r[1:], float) for r in top}
+    counts = np.array([r[1:] for r in top], float).reshape(len(top), len(languages))
+    words = {bytes(r["word"]): i for i, r in enumerate(top)}
     tables = []
     for n in range(1, LONGEST_RUN + 1):
-        table: dict[bytes, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-        for word, counts in words.items():
-            for run in runs(word, n):
-                table[run] += counts
-        tables.append(_log_frequencies({r: c for r, c in table.items() if c.sum() > 2}))
-    return LanguageModel(languages, _log_frequencies({w: c for w, c in words.items() if c.sum() > 2}), tables)
+        row: dict[bytes, int] = {}
+        held = [(row.setdefault(run, len(row)), i) for word, i in words.items() for run in runs(word, n)]
+        total = np.zeros((len(row), len(languages)))
+        if held:
+            at, word = np.array(held).T
+            np.add.at(total, at, counts[word])
+        tables.append(Table.of(row, total))
+    return LanguageModel(languages, Table.of(words, counts), tables)
 
 
 class _Scores(dict):
