@@ -22,7 +22,7 @@ PRICE_TIERS = ("Premium", "Standard", "Basic")
 # break, so the whole-string anchor ``\z`` is used for the end.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 # Timestamp text of the legacy side, with an optional fraction of up to six digits.
-LEGACY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+LEGACY_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c) -> Column:
@@ -83,14 +83,14 @@ def normalize_timestamp(column, data_type: T.DataType | None = None) -> Column:
     """Bring a timestamp column to ``timestamp_ntz``.
 
     Timestamps pass through; text in the legacy layout ``yyyy-MM-dd HH:mm:ss[.ffffff]`` is
-    parsed, and text that does not fit becomes null.
+    parsed as it stands, in whatever zone the session is, and text that does not fit becomes null.
     """
     c = _col(column)
     if data_type is None or isinstance(data_type, (T.TimestampNTZType,)):
         return c
     if isinstance(data_type, T.TimestampType):
         return c.cast(T.TimestampNTZType())
-    return F.try_to_timestamp(c, F.lit(LEGACY_TIMESTAMP_FORMAT)).cast(T.TimestampNTZType())
+    return F.when(c.rlike(LEGACY_TIMESTAMP), c.try_cast(T.TimestampNTZType()))
 
 
 def run_timestamp(run_ts: dt.datetime | str | None) -> Column:

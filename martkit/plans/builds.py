@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import models
 from martkit.sources.sinks import layer_path, read_table, register_table, write_table
-from martkit.session import job_root, materialize, resolve_run_ts
+from martkit.session import is_scratch, job_root, materialize, resolve_run_ts
 from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
 
 # Layer folders (schemas) of the lakehouse.
@@ -38,9 +38,14 @@ FACT_PARTITIONS = ["order_year", "order_month"]
 
 def store(spark: SparkSession, df: DataFrame, root: str, schema: str, name: str,
           partition_by: list[str] | None = None) -> str:
-    """Write a table into its layer folder and register it in the catalog as ``schema.name``."""
+    """Write a table into its layer folder and register it in the catalog as ``schema.name``.
+
+    Tables of a run without an output root lie in a scratch folder and are not registered, so they
+    never take the place of the warehouse's own.
+    """
     path = write_table(df, layer_path(root, schema, name), partition_by)
-    register_table(spark, schema, name, path, f"{root}/{schema}", bool(partition_by))
+    if not is_scratch(spark, root):
+        register_table(spark, schema, name, path, f"{root}/{schema}", bool(partition_by))
     return path
 
 

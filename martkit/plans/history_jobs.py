@@ -132,21 +132,31 @@ def extract_times(extracts: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in extracts.select("extract_ts").distinct().orderBy("extract_ts").collect()]
 
 
+def pending_times(times: list[dt.datetime], done: list) -> list[dt.datetime]:
+    """The extract times not applied yet, in order.
+
+    Raises when one of them is older than the last applied extract: the versions after it were
+    built without it, so the history has to be built anew (see ``history_backfill``).
+    """
+    applied = {r["extract_ts"] for r in done}
+    pending = [ts for ts in times if ts not in applied]
+    if applied and pending and pending[0] < max(applied):
+        raise ValueError(f"extract {pending[0]} arrived after {max(applied)} was applied; rebuild the history")
+    return pending
+
+
 def replay(spark: SparkSession, extracts: DataFrame, root: str, hard_deletes: bool = True,
            max_runs: int | None = None) -> DataFrame:
     """Apply every extract not yet applied, in ``extract_ts`` order; returns the history.
 
-    An extract older than the last applied one is not applied. ``max_runs`` limits how many
+    An extract that arrives after a later one was applied is an error. ``max_runs`` limits how many
     extracts, counted from the first, the history may hold (the first run, the first two, ...).
     """
     done = committed_runs(spark, root)
-    last = done[-1]["extract_ts"] if done else None
     times = extract_times(extracts)
     if max_runs is not None:
         times = times[:max_runs]
-    for ts in times:
-        if last is not None and ts <= last:
-            continue
+    for ts in pending_times(times, done):
         done = done + [apply_extract(spark, root, extracts.where(F.col("extract_ts") == F.lit(ts)).drop("extract_ts"),
                                      ts, hard_deletes, runs=done)]
     return read_history(spark, root).select(*HISTORY_COLUMNS)

@@ -54,6 +54,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/martkit/{purpose}/{uuid.uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies among the folders that :func:`fresh_dir` makes."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return bool(root) and path.startswith(f"{root.rstrip('/')}/martkit/")
+
+
 # Session setting that pins the load time stamped on rows, so that a rerun of a daily build
 # reproduces its tables exactly. Jobs use an explicit ``run_ts`` first, then this setting, then
 # the current time.

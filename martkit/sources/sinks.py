@@ -8,23 +8,36 @@ tasks, merging small ones) instead of sending a whole month to one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from martkit.session import materialize
+
 
 def layer_path(root: str, schema: str, name: str) -> str:
     """Location of table ``name`` in layer ``schema`` below ``root``."""
     return f"{root.rstrip('/')}/{schema}/{name}"
 
 
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", rebalance: bool = True) -> str:
     """Store ``df`` at ``path``, fully replacing what was there, optionally partitioned.
 
     A partitioned table is rebalanced on its partition columns first (``rebalance=False`` writes
-    each task's rows directly, for outputs with few partitions that are already small).
+    each task's rows directly, for outputs with few partitions that are already small). Where a table
+    exists already, the new rows are computed and stored aside first, so a failing job leaves the old
+    table as it was.
     """
-    writer_df = df
+    writer_df = materialize(df) if _exists(df.sparkSession, path, fmt) else df
     if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
     w = writer_df.write.format(fmt).mode("overwrite")

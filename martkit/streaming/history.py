@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans.history_jobs import HISTORY_COLUMNS, apply_extract, committed_runs, extract_times, read_history
+from martkit.plans.history_jobs import HISTORY_COLUMNS, apply_extract, committed_runs, extract_times, pending_times, read_history
 from martkit.session import job_root
 from martkit.streaming.common import run_until_caught_up, stream_source
 
@@ -26,12 +26,9 @@ def customer_snapshot_stream(spark: SparkSession, source_root: str, root: str |
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            done = committed_runs(spark, history_root)
-            last = done[-1]["extract_ts"] if done else None
-            for ts in extract_times(batch):
-                if last is None or ts > last:
-                    apply_extract(spark, history_root,
-                                  batch.where(F.col("extract_ts") == F.lit(ts)).drop("extract_ts"), ts, hard_deletes)
+            for ts in pending_times(extract_times(batch), committed_runs(spark, history_root)):
+                apply_extract(spark, history_root,
+                              batch.where(F.col("extract_ts") == F.lit(ts)).drop("extract_ts"), ts, hard_deletes)
         finally:
             batch.unpersist()
 

@@ -37,6 +37,7 @@ from martkit.streaming.common import run_until_caught_up, stream_source
 ROUTED_SCHEMA = T.StructType(ORDERS_SCHEMA.fields + [
     T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType())])
+COMMITTED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 RETRACTED_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
@@ -47,10 +48,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def _one_attempt_per_batch(written: DataFrame) -> DataFrame:
-    """A micro-batch replayed after a failure may have committed twice, with equal content: keep
-    the rows of one attempt per batch."""
-    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+def _one_attempt_per_batch(written: DataFrame, committed: DataFrame) -> DataFrame:
+    """Rows of one complete attempt for each micro-batch. An attempt counts once its commit row,
+    written last, is there; a replay after that may have committed the same content again."""
+    chosen = committed.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return written.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
@@ -62,7 +63,8 @@ def current_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """
     rows = _one_attempt_per_batch(
         _read_or_empty(spark, f"{root}/clean", ROUTED_SCHEMA).unionByName(
-            _read_or_empty(spark, f"{root}/quarantine", ROUTED_SCHEMA)))
+            _read_or_empty(spark, f"{root}/quarantine", ROUTED_SCHEMA)),
+        _read_or_empty(spark, f"{root}/committed", COMMITTED_SCHEMA))
     retracted = _read_or_empty(spark, f"{root}/retracted", RETRACTED_SCHEMA)
     first_retraction = retracted.groupBy("order_id").agg(F.min("batch_id").alias("retracted_at"))
     j = rows.join(first_retraction, "order_id", "left")
@@ -86,6 +88,7 @@ def orders_quarantine_stream(spark: SparkSession, source_root: str, root: str |
         first_seen, allowMissingColumns=True)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         batch.persist()
         try:
             rows = batch.where(F.col("__new_id").isNull()).drop("__new_id")
@@ -96,7 +99,7 @@ def orders_quarantine_stream(spark: SparkSession, source_root: str, root: str |
             flagged = flag_keys(flag_keys(rows, "order_id", repeated, "__dup"), "customer_id", customer_ids, "__known")
             routed = flagged.select(*ORDER_COLUMNS, row_reasons(F.col("__dup"), ~F.col("__known")).alias("reasons"),
                                     F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                    F.lit(uuid.uuid4().hex).alias("attempt"))
+                                    F.lit(attempt).alias("attempt"))
             routed.persist()
             failing = F.size("reasons") > 0
             routed.where(~failing).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{root}/clean")
@@ -104,6 +107,7 @@ def orders_quarantine_stream(spark: SparkSession, source_root: str, root: str |
             routed.unpersist()
             (seen_before.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
              .write.mode("append").partitionBy("batch_id").parquet(f"{root}/retracted"))
+            spark.createDataFrame([(batch_id, attempt)], COMMITTED_SCHEMA).write.mode("append").parquet(f"{root}/committed")
         finally:
             batch.unpersist()
 
