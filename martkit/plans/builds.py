@@ -37,15 +37,15 @@ FACT_PARTITIONS = ["order_year", "order_month"]
 
 
 def store(spark: SparkSession, df: DataFrame, root: str, schema: str, name: str,
-          partition_by: list[str] | None = None) -> str:
+          partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write a table into its layer folder and register it in the catalog as ``schema.name``.
 
     Tables of a run without an output root lie in a scratch folder and are not registered, so they
     never take the place of the warehouse's own.
     """
-    path = write_table(df, layer_path(root, schema, name), partition_by)
+    path = write_table(df, layer_path(root, schema, name), partition_by, fmt)
     if not is_scratch(spark, root):
-        register_table(spark, schema, name, path, f"{root}/{schema}", bool(partition_by))
+        register_table(spark, schema, name, path, f"{root}/{schema}", bool(partition_by), fmt)
     return path
 
 
@@ -63,12 +63,12 @@ def _count_rows(spark: SparkSession, counts: dict[str, str]) -> DataFrame:
 def seed_load(spark: SparkSession, sources_root: str, root: str) -> DataFrame:
     """Load both lookups with their declared types and store them in the reference-data layer.
 
-    A row that does not fit its declared type fails the load. Returns ``table_name,
+    Both are converted before either is replaced, so a row that does not fit its declared type
+    fails the load and leaves both stored lookups as they were. Returns ``table_name,
     record_count`` of the rows written.
     """
-    paths = {}
-    for name in LOOKUP_TABLES:
-        paths[name] = store(spark, load_lookup(spark, sources_root, name), root, REFERENCE_SCHEMA, name)
+    loaded = {name: materialize(load_lookup(spark, sources_root, name)) for name in LOOKUP_TABLES}
+    paths = {name: store(spark, df, root, REFERENCE_SCHEMA, name) for name, df in loaded.items()}
     return _count_rows(spark, paths)
 
 
@@ -78,36 +78,38 @@ def read_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def store_dim_customers(spark: SparkSession, customers: DataFrame, orders: DataFrame,
-                        regions: DataFrame | None, root: str, run_ts=None) -> DataFrame:
+                        regions: DataFrame | None, root: str, run_ts=None,
+                        fmt: str = "parquet") -> DataFrame:
     """Compute and store the customer dimension (``regions=None``: legacy 'N/A' variant)."""
     metrics = models.customer_order_metrics(customers, orders)
     dim = models.dim_customers(customers, metrics, regions, run_ts)
-    path = store(spark, dim, root, MARTS_SCHEMA, "dim_customers")
-    return read_table(spark, path, DIM_CUSTOMERS_COLUMNS)
+    path = store(spark, dim, root, MARTS_SCHEMA, "dim_customers", fmt=fmt)
+    return read_table(spark, path, DIM_CUSTOMERS_COLUMNS, fmt)
 
 
-def store_fact_orders(spark: SparkSession, orders: DataFrame, root: str, run_ts=None) -> DataFrame:
+def store_fact_orders(spark: SparkSession, orders: DataFrame, root: str, run_ts=None,
+                      fmt: str = "parquet") -> DataFrame:
     """Compute and store the order fact, partitioned by order_year and order_month."""
     fact = models.fact_orders(orders, run_ts)
-    path = store(spark, fact, root, MARTS_SCHEMA, "fact_orders", FACT_PARTITIONS)
-    return read_table(spark, path, FACT_ORDERS_COLUMNS)
+    path = store(spark, fact, root, MARTS_SCHEMA, "fact_orders", FACT_PARTITIONS, fmt)
+    return read_table(spark, path, FACT_ORDERS_COLUMNS, fmt)
 
 
 def store_dim_products(spark: SparkSession, products: DataFrame, categories: DataFrame | None,
-                       root: str, run_ts=None) -> DataFrame:
+                       root: str, run_ts=None, fmt: str = "parquet") -> DataFrame:
     """Compute and store the product dimension (``categories=None``: legacy 'N/A' variant)."""
     dim = models.dim_products(products, categories, run_ts)
-    path = store(spark, dim, root, MARTS_SCHEMA, "dim_products")
-    return read_table(spark, path, list(dim.columns))
+    path = store(spark, dim, root, MARTS_SCHEMA, "dim_products", fmt=fmt)
+    return read_table(spark, path, list(dim.columns), fmt)
 
 
-def store_customer_sales_summary(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def store_customer_sales_summary(spark: SparkSession, root: str, run_ts=None, fmt: str = "parquet") -> DataFrame:
     """Compute the marketing summary from the stored dimension and fact, and store it."""
-    dim = read_table(spark, layer_path(root, MARTS_SCHEMA, "dim_customers"))
-    fact = read_table(spark, layer_path(root, MARTS_SCHEMA, "fact_orders"))
+    dim = read_table(spark, layer_path(root, MARTS_SCHEMA, "dim_customers"), fmt=fmt)
+    fact = read_table(spark, layer_path(root, MARTS_SCHEMA, "fact_orders"), fmt=fmt)
     summary = models.customer_sales_summary(dim, fact, run_ts)
-    path = store(spark, summary, root, MARTS_SCHEMA, "customer_sales_summary")
-    return read_table(spark, path, SUMMARY_COLUMNS)
+    path = store(spark, summary, root, MARTS_SCHEMA, "customer_sales_summary", fmt=fmt)
+    return read_table(spark, path, SUMMARY_COLUMNS, fmt)
 
 
 # --- jobs over a folder of raw tables ------------------------------------------------------------
@@ -175,7 +177,18 @@ def monthly_segment_sales(spark: SparkSession, source_root: str, root: str | Non
     return models.monthly_segment_sales(customer_sales_summary_build(spark, source_root, root, run_ts))
 
 
-MART_NAMES = ("dim_customers", "dim_products", "fact_orders", "customer_sales_summary")
+CORE_MARTS = ("dim_customers", "dim_products", "fact_orders")
+MART_NAMES = (*CORE_MARTS, "customer_sales_summary")
+LEGACY = "legacy"
+
+
+def store_core_marts(spark: SparkSession, sources: dict[str, DataFrame], lookups: dict[str, DataFrame],
+                     root: str, run_ts=None, fmt: str = "parquet") -> None:
+    """Store both dimensions and the order fact; without ``lookups`` names are 'N/A'."""
+    store_dim_customers(spark, sources["customers"], sources["retail_orders"], lookups.get("region_codes"),
+                        root, run_ts, fmt)
+    store_fact_orders(spark, sources["retail_orders"], root, run_ts, fmt)
+    store_dim_products(spark, sources["products"], lookups.get("product_categories"), root, run_ts, fmt)
 
 
 def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
@@ -192,9 +205,8 @@ def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
     models.stg_customers(s["customers"], environment)
     models.stg_orders(s["retail_orders"], environment)
     models.stg_products(s["products"], environment)
-    store_dim_customers(spark, s["customers"], s["retail_orders"], lookups["region_codes"], root, run_ts)
-    store_fact_orders(spark, s["retail_orders"], root, run_ts)
-    store_dim_products(spark, s["products"], lookups["product_categories"], root, run_ts)
+    # The legacy environment has no lookups: its marts carry placeholders.
+    store_core_marts(spark, s, {} if environment == LEGACY else lookups, root, run_ts)
     store_customer_sales_summary(spark, root, run_ts)
     tables = lazy_models(s["customers"], s["retail_orders"], s["products"], lookups["region_codes"],
                          lookups["product_categories"], run_ts)

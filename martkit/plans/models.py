@@ -149,21 +149,6 @@ def dim_customers(customers: DataFrame, metrics: DataFrame, regions: DataFrame |
         run_timestamp(run_ts).alias("loaded_at"))
 
 
-def dim_customers_row_count(customers: DataFrame) -> DataFrame:
-    """One row, ``record_count``: the rows :func:`dim_customers` would hold, from customers alone.
-
-    Each customers row pairs with one metrics row per distinct (name, email, region code) group
-    of its id, whatever the orders are, and the region lookup is deduplicated on its key. So the
-    dimension holds, per id, rows x groups rows; no order needs to be read to count it.
-    """
-    groups = customers.groupBy("customer_id", "customer_name", "email", "region_code").agg(
-        F.count(F.lit(1)).alias("__rows"))
-    per_id = groups.groupBy("customer_id").agg(F.sum("__rows").alias("__rows"),
-                                               F.count(F.lit(1)).alias("__groups"))
-    return per_id.agg(F.coalesce(F.sum(F.col("__rows") * F.col("__groups")), F.lit(0))
-                      .cast("bigint").alias("record_count"))
-
-
 def fact_orders(orders: DataFrame, run_ts=None, loaded_at=None) -> DataFrame:
     """Order fact: every order row, its date parts and the total that counts for revenue."""
     stamp = loaded_at if loaded_at is not None else run_timestamp(run_ts)

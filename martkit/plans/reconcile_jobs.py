@@ -7,17 +7,15 @@ store the comparison and exit with status 1 when the migration fails verificatio
 from __future__ import annotations
 
 import sys
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.operators import reconcile
-from martkit.plans import models
-from martkit.session import job_root
+from martkit.plans import builds
+from martkit.session import job_root, resolve_run_ts
 from martkit.sources.sinks import export_csv, import_csv, layer_path, read_table, write_table
-from martkit.sources.tables import read_source, read_sources
+from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -30,35 +28,22 @@ class MigrationVerificationFailed(RuntimeError):
     """Raised when at least one table fails the count comparison."""
 
 
-def environment_counts(spark: SparkSession, source_root: str, environment: str = "lakehouse") -> DataFrame:
-    """Rows of the three sources and of the three core marts as their builds define them.
+def table_counts(spark: SparkSession, source_root: str, environment: str = "lakehouse",
+                 root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Rows of the three sources and three core marts in one environment, sorted by table name.
 
-    The marts are counted without being built: the fact and the product dimension hold one row
-    per source row (the category lookup is deduplicated on its key), and the customer dimension
-    count follows from the customers alone (:func:`models.dim_customers_row_count`).
+    The marts are counted as stored below the warehouse ``root``, so a missing or cut mart shows.
+    Without a root they are built in a scratch folder first.
     """
-    s = read_sources(spark, source_root)
-
-    def rows(df):
-        return df.agg(F.count(F.lit(1)).alias("record_count"))
-
-    parts = {
-        "source.customers": rows(s["customers"]),
-        "source.retail_orders": rows(s["retail_orders"]),
-        "source.products": rows(s["products"]),
-        "dim_customers": models.dim_customers_row_count(s["customers"]),
-        "fact_orders": rows(s["retail_orders"]),
-        "dim_products": rows(s["products"]),
-    }
-    out = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("table_name"), "record_count", F.lit(environment).alias("environment"))
-        for name, df in parts.items()])
-    return out.orderBy("table_name")
-
-
-def table_counts(spark: SparkSession, source_root: str, environment: str = "lakehouse") -> DataFrame:
-    """Rows of the three sources and three core marts in one environment, sorted by table name."""
-    return environment_counts(spark, source_root, environment)
+    sources = read_sources(spark, source_root)
+    if root is None:
+        root = job_root(spark, None, "table_counts")
+        lookups = {} if environment == builds.LEGACY else {
+            name: load_lookup(spark, source_root, name) for name in LOOKUP_TABLES}
+        builds.store_core_marts(spark, sources, lookups, root, resolve_run_ts(spark), fmt)
+    marts = {name: read_table(spark, layer_path(root, builds.MARTS_SCHEMA, name), fmt=fmt)
+             for name in builds.CORE_MARTS}
+    return reconcile.table_counts({f"source.{name}": df for name, df in sources.items()} | marts, environment)
 
 
 def csv_roundtrip(spark: SparkSession, source_root: str, folder: str | None = None,

@@ -39,7 +39,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     writer_df = materialize(df) if _exists(df.sparkSession, path, fmt) else df
     if partition_by and rebalance:
-        writer_df = df.hint("rebalance", *partition_by)
+        writer_df = writer_df.hint("rebalance", *partition_by)
     w = writer_df.write.format(fmt).mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -48,7 +48,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def register_table(spark: SparkSession, schema: str, name: str, path: str, schema_location: str,
-                   partitioned: bool = False) -> str:
+                   partitioned: bool = False, fmt: str = "parquet") -> str:
     """Make a stored table queryable as ``schema.name`` in the session catalog.
 
     The catalog entry points at the files (an external table), so dropping the entry keeps the
@@ -56,7 +56,7 @@ def register_table(spark: SparkSession, schema: str, name: str, path: str, schem
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{schema_location}'")
     spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{schema}`.`{name}` USING {fmt} LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
     return f"{schema}.{name}"

@@ -80,10 +80,17 @@ def read_sources(spark: SparkSession, root: str, names=SOURCE_TABLES) -> dict[st
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order, cast to their declared types.
 
-    Casts run under ANSI rules, so a value that does not fit its type fails the job instead of
+    A value that does not fit its type fails the job, whatever the session's ANSI mode, instead of
     silently becoming null. A missing column fails analysis.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    def strict(f: T.StructField):
+        if df.schema[f.name].dataType == f.dataType:
+            return F.col(f.name)
+        value = F.col(f.name).try_cast(f.dataType)
+        return F.when(F.col(f.name).isNotNull() & value.isNull(), F.raise_error(F.concat(
+            F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), F.col(f.name).cast("string")))).otherwise(value)
+
+    return df.select(*[strict(f).alias(f.name) for f in schema.fields])
 
 
 def load_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
