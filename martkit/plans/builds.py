@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from martkit.plans import models
 from martkit.sources.sinks import layer_path, read_table, register_table, write_table
 from martkit.session import is_scratch, job_root, materialize, resolve_run_ts
-from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
+from martkit.sources.tables import (LOOKUP_SCHEMAS, LOOKUP_TABLES, load_lookup, load_seed_csv, read_source,
+                                    read_sources)
 
 # Layer folders (schemas) of the lakehouse.
 STAGING_SCHEMA = "raw_data"
@@ -67,9 +68,28 @@ def seed_load(spark: SparkSession, sources_root: str, root: str) -> DataFrame:
     fails the load and leaves both stored lookups as they were. Returns ``table_name,
     record_count`` of the rows written.
     """
-    loaded = {name: materialize(load_lookup(spark, sources_root, name)) for name in LOOKUP_TABLES}
-    paths = {name: store(spark, df, root, REFERENCE_SCHEMA, name) for name, df in loaded.items()}
-    return _count_rows(spark, paths)
+    return _count_rows(spark, _replace_lookups(spark, {n: load_lookup(spark, sources_root, n) for n in LOOKUP_TABLES}, root))
+
+
+def _replace_lookups(spark: SparkSession, loaded: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Compute all lookups, then store them; returns where each is stored."""
+    computed = {name: materialize(df) for name, df in loaded.items()}
+    return {name: store(spark, df, root, REFERENCE_SCHEMA, name) for name, df in computed.items()}
+
+
+def seed_load_csv(spark: SparkSession, files: dict[str, str], root: str) -> DataFrame:
+    """Load both lookups from CSV files (``files`` names each one's path) into the reference-data layer.
+
+    A line that does not fit the declared columns fails the load and leaves both stored lookups as
+    they were. Returns ``table_name, code, name, department`` of every row stored.
+    """
+    paths = _replace_lookups(spark, {n: load_seed_csv(spark, files[n], LOOKUP_SCHEMAS[n]) for n in LOOKUP_TABLES}, root)
+    regions = read_table(spark, paths["region_codes"]).select(
+        F.lit("region_codes").alias("table_name"), F.col("region_code").alias("code"), F.col("region_name").alias("name"),
+        F.lit(None).cast("string").alias("department"))
+    return regions.unionByName(read_table(spark, paths["product_categories"]).select(
+        F.lit("product_categories").alias("table_name"), F.col("category_id").cast("string").alias("code"),
+        F.col("category_name").alias("name"), "department"))
 
 
 def read_lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -3,13 +3,15 @@ and conversion of the archived-orders text export to the types the dictionary de
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions.conversion import conversion_failed, convert_text
-from martkit.functions.types import is_fixed_char
+from martkit.functions.types import is_fixed_char, spark_type, target_type
 from martkit.operators import dictionary
 from martkit.session import job_root
 from martkit.sources.sinks import layer_path, read_table, write_table
@@ -19,6 +21,10 @@ from martkit.sources.tables import read_source
 ARCHIVE_DATABASE, ARCHIVE_TABLE = "retail_legacy", "orders_archive"
 # Columns of the export that identify a line.
 LINE_COLUMNS = ["export_file", "line_number"]
+# The source behind each table that the legacy dictionary describes.
+DECLARED_AS = {"customers": "customers", "orders": "retail_orders", "products": "products"}
+FIT_SCHEMA = ("table_name string, column_name string, target_type string, null_violations bigint, "
+              "too_long bigint, out_of_range bigint")
 
 
 def dictionary_tables(spark: SparkSession, source_root: str, database: str | None = None) -> DataFrame:
@@ -79,17 +85,23 @@ def conform_export(export: DataFrame, types: list[tuple[str, str, bool]]) -> tup
     return export.select(*converted, *LINE_COLUMNS, *failed, *raw), names
 
 
+def _export(spark: SparkSession, source_root: str) -> tuple[DataFrame, list[tuple[str, str, bool]]]:
+    """The export of archived orders and the types declared for it."""
+    types = declared_types(read_source(spark, source_root, "dict_columns"), ARCHIVE_DATABASE, ARCHIVE_TABLE)
+    return read_source(spark, source_root, "legacy_order_export"), types
+
+
 def legacy_export_conform(spark: SparkSession, source_root: str) -> DataFrame:
     """Archived-order export lines converted to their declared types; repeats kept."""
-    types = declared_types(read_source(spark, source_root, "dict_columns"), ARCHIVE_DATABASE, ARCHIVE_TABLE)
-    conformed, names = conform_export(read_source(spark, source_root, "legacy_order_export"), types)
+    export, types = _export(spark, source_root)
+    conformed, names = conform_export(export, types)
     return conformed.select(*names, *LINE_COLUMNS)
 
 
 def conform_failures(spark: SparkSession, source_root: str) -> DataFrame:
     """Per converted column: its target type and the number of values that failed conversion."""
-    types = declared_types(read_source(spark, source_root, "dict_columns"), ARCHIVE_DATABASE, ARCHIVE_TABLE)
-    conformed, names = conform_export(read_source(spark, source_root, "legacy_order_export"), types)
+    export, types = _export(spark, source_root)
+    conformed, names = conform_export(export, types)
     target = {name: t for name, t, _ in types}
     agg = conformed.agg(*[F.count_if(F.col(f"__failed_{c}")).alias(f"__n{i}") for i, c in enumerate(names)])
     return agg.select(F.explode(F.array(*[
@@ -103,24 +115,95 @@ def archive_orders_migrate(spark: SparkSession, source_root: str, root: str | No
     store the typed archive table. Also stores the quarantine (raw text, file, line and failed
     columns) and the line counts read, written and quarantined. Returns the stored archive."""
     root = job_root(spark, root, "archive_orders_migrate")
-    types = declared_types(read_source(spark, source_root, "dict_columns"), ARCHIVE_DATABASE, ARCHIVE_TABLE)
-    conformed, names = conform_export(read_source(spark, source_root, "legacy_order_export"), types)
+    export, types = _export(spark, source_root)
+    conformed, names = conform_export(export, types)
     flags = [f"__failed_{c}" for c in names]
     failed_columns = F.array_compact(F.array(*[F.when(F.col(f), F.lit(c)) for c, f in zip(names, flags)]))
     any_failed = F.size(failed_columns) > 0
-    # The checked lines feed the rejects, the archive and the line counts: keep them for those
-    # (a lost executor recomputes its part from the export).
-    checked = conformed.withColumn("failed_columns", failed_columns).persist()
-    try:
-        bad = checked.where(any_failed).select(*[f"raw_{c}" for c in names], *LINE_COLUMNS, "failed_columns")
-        write_table(bad, layer_path(root, "quarantine", "orders_archive_rejects"))
-        good = checked.where(~any_failed).select(*names, *LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
-        path = write_table(good, layer_path(root, "transformed_data", "orders_archive"))
-        stats = reduce(DataFrame.unionByName, [
-            checked.agg(F.count(F.lit(1)).alias("lines")).select(F.lit("read").alias("step"), "lines"),
-            read_table(spark, path).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("written").alias("step"), "lines"),
-            checked.where(any_failed).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("quarantined").alias("step"), "lines")])
-        write_table(stats, layer_path(root, "quarantine", "orders_archive_run"))
-    finally:
-        checked.unpersist()
+    # The export is converted once for each of the two tables: that needs no shuffle and costs less
+    # than keeping all lines on the executors.
+    checked = conformed.withColumn("failed_columns", failed_columns)
+    bad = checked.where(any_failed).select(*[f"raw_{c}" for c in names], *LINE_COLUMNS, "failed_columns")
+    rejects = write_table(bad, layer_path(root, "quarantine", "orders_archive_rejects"))
+    good = checked.where(~any_failed).select(*names, *LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+    path = write_table(good, layer_path(root, "transformed_data", "orders_archive"))
+    steps = {"read": export, "written": read_table(spark, path), "quarantined": read_table(spark, rejects)}
+    stats = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("lines")).select(F.lit(step).alias("step"), "lines") for step, df in steps.items()])
+    write_table(stats, layer_path(root, "quarantine", "orders_archive_run"))
     return read_table(spark, path, names + LINE_COLUMNS)
+
+
+def archive_orders_reconcile(spark: SparkSession, source_root: str, root: str | None = None) -> DataFrame:
+    """Migrate the archive and account for every export line, by year of its order date.
+
+    A year passes if the lines read are those quarantined, dropped as copies of a line, and found in
+    the stored archive. Lines without a valid date form a group of their own.
+    """
+    root = job_root(spark, root, "archive_orders_reconcile")
+    archive_orders_migrate(spark, source_root, root)
+    return reconcile_archive(*_export(spark, source_root),
+                             read_table(spark, layer_path(root, "transformed_data", "orders_archive")))
+
+
+def reconcile_archive(export: DataFrame, types: list[tuple[str, str, bool]], archive: DataFrame) -> DataFrame:
+    """Per order year of the export: lines read, quarantined, dropped as copies, and rows of ``archive``."""
+    conformed, names = conform_export(export, types)
+    failed = reduce(lambda a, b: a | b, [F.col(f"__failed_{c}") for c in names])
+    year = F.year("order_date").alias("order_year")
+    lines = conformed.groupBy(year).agg(
+        F.count("*").alias("lines_read"), F.count_if(failed).alias("lines_quarantined"),
+        F.countDistinct(F.when(~failed, F.struct(*LINE_COLUMNS))).alias("lines_kept"))
+    stored = archive.groupBy(year.alias("stored_year")).agg(F.count("*").alias("stored"))
+    copies = F.col("lines_read") - F.col("lines_quarantined") - F.col("lines_kept")
+    counted = lines.join(stored, F.col("order_year").eqNullSafe(F.col("stored_year")), "left").select(
+        "order_year", "lines_read", "lines_quarantined", copies.alias("copies_dropped"),
+        F.coalesce("stored", F.lit(0)).alias("rows_written"))
+    whole = F.col("lines_read") == F.col("lines_quarantined") + F.col("copies_dropped") + F.col("rows_written")
+    return counted.withColumn("status", F.when(whole, "PASS").otherwise("FAIL"))
+
+
+# --- fit of the sources to their declared types --------------------------------------------------
+
+def _out_of_range(column: Column, target: str | None) -> Column:
+    """Whether a number does not fit an ``INT`` or ``DECIMAL(p,s)``; other types hold every number."""
+    if target == "INT":
+        return (F.round(column, 0) != column) | ~column.between(-2**31, 2**31 - 1)
+    dtype = spark_type(target)
+    if not isinstance(dtype, T.DecimalType):
+        return F.lit(False)
+    whole = dtype.precision - dtype.scale
+    too_large = F.abs(column.cast("decimal(38,10)")) >= F.lit(Decimal(10) ** whole) if whole < 28 else F.lit(False)
+    return too_large | (F.round(column, dtype.scale) != column)
+
+
+def type_fit(df: DataFrame, declared: list[Row]) -> DataFrame:
+    """Values of ``df`` that break what the dictionary declares of their columns, counted in one pass."""
+    counts = []
+    for d in declared:
+        column, kind = F.col(f"`{d.column_name}`"), df.schema[d.column_name].dataType
+        is_text, is_number = isinstance(kind, T.StringType), isinstance(kind, T.NumericType)
+        broken = {
+            "null_violations": column.isNull() if d.nullable == "N" else F.lit(False),
+            "too_long": F.char_length(column) > d.column_length if is_text and d.column_length is not None else F.lit(False),
+            "out_of_range": _out_of_range(column, d.target_type) if is_number else F.lit(False)}
+        counts.append(F.struct(F.lit(d.table_name).alias("table_name"), F.lit(d.column_name).alias("column_name"),
+                               F.lit(d.target_type).cast("string").alias("target_type"),
+                               *[F.count_if(b).alias(name) for name, b in broken.items()]))
+    return df.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
+def source_type_fit(spark: SparkSession, source_root: str, database: str = ARCHIVE_DATABASE) -> DataFrame:
+    """Per source column: nulls, texts and numbers that the legacy dictionary does not allow."""
+    columns = read_source(spark, source_root, "dict_columns")
+    declared = columns.where((F.col("database_name") == database) & F.col("table_name").isin(list(DECLARED_AS))).select(
+        "table_name", "column_name", "column_length", "nullable",
+        target_type("column_type", "decimal_total_digits", "decimal_fractional_digits").alias("target_type")).collect()
+    found = []
+    for table, source in DECLARED_AS.items():
+        df = read_source(spark, source_root, source)
+        if own := [d for d in declared if d.table_name == table and d.column_name in df.columns]:
+            found.append(type_fit(df, own))
+    if not found:
+        return spark.createDataFrame([], FIT_SCHEMA)
+    return reduce(DataFrame.unionByName, found)

@@ -99,5 +99,12 @@ def load_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a lookup kept as CSV with a header line; a row that does not fit fails the read."""
-    return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST", enforceSchema=False)
+    """Read a lookup kept as CSV with a header line; a row that does not fit fails the read.
+
+    Quoted text is taken as it is, line breaks, doubled quotes and surrounding blanks included; a
+    quoted empty text stays empty, and only an unquoted one is null. In files
+    whose lines end in CR LF, a CR LF inside a text is read as LF.
+    """
+    # Without a null text of its own, Spark would read quoted empty texts as null too.
+    return spark.read.csv(path, header=True, schema=schema, mode="FAILFAST", enforceSchema=False, multiLine=True,
+                          escape='"', nullValue="\0")

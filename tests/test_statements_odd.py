@@ -4,7 +4,7 @@ import pytest
 
 from martkit import sqltext
 from martkit.plans import (builds, checks, migration_jobs, model_jobs, monitoring_jobs,
-                           reconcile_jobs, upsert_jobs)
+                           order_reports, reconcile_jobs, upsert_jobs)
 from martkit.session import RUN_TS_CONF
 from tests.compare import assert_same, duck
 from tests.conftest import RUN_TS
@@ -51,6 +51,8 @@ JOBS = {
     "archive_orders_migrate": migration_jobs.archive_orders_migrate,
     "customer_segment_mix": model_jobs.customer_segment_mix,
     "product_tier_mix": model_jobs.product_tier_mix,
+    "monthly_net_sales": order_reports.monthly_net_sales,
+    "customer_cohort_retention": order_reports.customer_cohort_retention,
     "order_load_latency": monitoring_jobs.order_load_latency,
     "silent_customer_changes": monitoring_jobs.silent_customer_changes,
 }
