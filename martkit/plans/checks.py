@@ -210,16 +210,12 @@ def orders_quarantine(spark: SparkSession, source_root: str, root: str | None =
     root = job_root(spark, root, "orders_quarantine")
     s = read_sources(spark, source_root, ("customers", "retail_orders"))
     orders = s["retail_orders"]
-    # The orphan keys are few and feed a size check, so they are stored once. The classified
-    # orders feed two writes: they are kept for those writes (memory, then local disk), and a
-    # lost executor recomputes its part from the sources.
+    # The orphan keys are few and feed a size check; the classified orders feed two tables. Both are
+    # stored once, which takes no executor memory and outlasts a lost executor.
     orphans = materialize(keys_not_in(orders, "customer_id", s["customers"], "customer_id"))
-    classified = validation.classify_orders(orders, s["customers"], orphans).persist()
-    try:
-        write_table(validation.clean(classified), layer_path(root, "validated", "orders_clean"))
-        path = write_table(validation.quarantined(classified), layer_path(root, "validated", "orders_quarantine"))
-    finally:
-        classified.unpersist()
+    classified = materialize(validation.classify_orders(orders, s["customers"], orphans))
+    write_table(validation.clean(classified), layer_path(root, "validated", "orders_clean"))
+    path = write_table(validation.quarantined(classified), layer_path(root, "validated", "orders_quarantine"))
     return read_table(spark, path, ["order_id", "customer_id", "reasons"])
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans import builds, migration_jobs, order_reports
+from martkit.plans import builds, checks, migration_jobs, order_reports
 from martkit.sources.sinks import read_table
 
 ORDERS = ("order_id bigint, customer_id bigint, order_date date, order_status string, order_total decimal(10,2), "
@@ -94,3 +94,9 @@ def test_lookups_from_csv_keep_their_text_or_fail_as_a_whole(spark, out_dir, tmp
         with pytest.raises(Exception, match="(?i)malformed"):
             builds.seed_load_csv(spark, changed, out_dir)
         assert read_table(spark, f"{out_dir}/reference_data/region_codes").count() == len(regions)
+
+
+def test_validated_orders_are_stored_whole(spark, odd, out_dir):
+    bad = checks.orders_quarantine(spark, odd, out_dir).count()
+    clean = read_table(spark, f"{out_dir}/validated/orders_clean").count()
+    assert bad > 0 and bad + clean == spark.read.parquet(f"{odd}/retail_orders.parquet").count()
