@@ -18,7 +18,9 @@ BLOCK_ITEMS = 4096
 RANK, FITTED_DOCS = 64, 2000
 # Passages: words in each and from one to the next.
 PASSAGE, STEP = 24, 8
-LEAST_COSINE = 0.6
+# Passages of a document and an item this close are compared word by word. Low enough for an item that
+# keeps only the share REWORDED of its words.
+LEAST_COSINE = 0.35
 # Share of an item's words found in order: enough alone, or together with its rarest words.
 SAME, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -62,6 +64,37 @@ def _passages(numbers: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, sums[np.minimum(starts + PASSAGE, len(numbers))] - sums[starts]
 
 
+class _Bounds:
+    """Which items a document can hold at all, from its distinct words alone; never rules out a match."""
+
+    def __init__(self, items: list[np.ndarray], rare: list[set[int]], size: int) -> None:
+        words = np.concatenate(items)
+        owners = np.repeat(np.arange(len(items)), [len(x) for x in items])
+        order = np.argsort(words, kind="stable")
+        self.owners = owners[order]
+        self.starts = np.searchsorted(words[order], np.arange(size + 1))
+        self.lengths = np.array([len(x) for x in items])
+        pairs = np.array([(w, i) for i, own in enumerate(rare) for w in sorted(own)])
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        self.rare_owners, self.rare_starts = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(size + 1))
+        self.rare_sizes = np.array([len(x) for x in rare])
+
+    def possible(self, numbers: np.ndarray) -> np.ndarray:
+        words = np.unique(numbers)
+        covered = self._count(words, self.starts, self.owners) / self.lengths
+        rare = self._count(words, self.rare_starts, self.rare_owners)
+        return np.flatnonzero((covered >= SAME) | (covered >= REWORDED) & (2 * rare > self.rare_sizes))
+
+    def _count(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        sizes = starts[words + 1] - starts[words]
+        at = np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(owners[at], minlength=len(self.lengths))
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
 def _cover(n: int, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each of n words the sum of the rows of all passages that hold it."""
     steps = np.zeros((n + 1, rows.shape[1]))
@@ -135,9 +168,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, cosine, found, start`` for each benchmark item that a document holds.
 
-    Every passage of every document is compared with all items in a latent space of word rarities.
-    Where the cosine reaches ``LEAST_COSINE``, the item's words are looked for in order around the
-    passage: ``found`` is their share, and from ``REWORDED`` to ``SAME`` most of the item's rarest
+    Every passage of every document is compared with all passages of all items in a latent space of
+    word rarities, so an item is found however long it is. Where the cosine reaches ``LEAST_COSINE``
+    (less for an item shorter than a passage, which fills only a part of one), the item's words are
+    looked for in order around the passage: ``found`` is their share, and from ``REWORDED`` to ``SAME`` most of the item's rarest
     words, which tend to hold its answer, must be there too. ``start`` is the first word of the best
     passage. Words are lower-cased runs without ASCII white space. Null, empty and blank texts match
     nothing on either side; rows with equal ids give rows of their own; other columns are ignored.
@@ -166,34 +200,30 @@ def _search_block(texts: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame
 
     def look(batches):
         s = shared.value
-        aims = np.stack([s.directions[words].sum(0) for _, words in s.items])
-        aims /= np.maximum(np.linalg.norm(aims, axis=1, keepdims=True), 1e-9)
+        aims = [_unit(_passages(np.array(words), s.directions)[1]) for _, words in s.items]
         rare = [set(sorted(set(words), key=lambda w: -s.rarity[w])[:ANSWER_WORDS]) for _, words in s.items]
-        holds = np.zeros((len(s.items), len(s.vocabulary) + 1), bool)
-        for own, (_, words) in zip(holds, s.items, strict=True):
-            own[words] = True
+        bounds = _Bounds([np.array(words) for _, words in s.items], rare, len(s.vocabulary) + 1)
         for batch in small_batches(batches):
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 numbers = _numbers(text, s.vocabulary)
-                if not len(numbers):
+                if not len(numbers) or not len(possible := bounds.possible(numbers)):
                     continue
                 starts, rows = _passages(numbers, s.directions)
-                cosines = rows @ aims.T / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-                best: dict[int, tuple] = {}
-                # Of neighbouring passages, the closest one to an item stands for the others.
-                peak = cosines >= LEAST_COSINE
-                peak[1:] &= cosines[1:] > cosines[:-1]
-                peak[:-1] &= cosines[:-1] >= cosines[1:]
-                for p, i in zip(*np.nonzero(peak), strict=True):
-                    words, at = s.items[i][1], int(starts[p])
-                    near = numbers[max(0, at - len(words)):at + PASSAGE + len(words)]
-                    if np.count_nonzero(holds[i][near]) < REWORDED * len(words):
-                        continue
-                    share = common_subsequence(words, near.tolist()) / len(words)
-                    if share >= SAME or share >= REWORDED and 2 * len(rare[i] & set(near.tolist())) > len(rare[i]):
-                        best[i] = max(best.get(i, (0, 0, 0)), (share, float(cosines[p, i]), -at))
-                out += [(doc_id, s.items[i][0], cosine, share, -at) for i, (share, cosine, at) in best.items()]
+                rows = _unit(rows)
+                for i in possible.tolist():
+                    item_id, words = s.items[i]
+                    cosines = (rows @ aims[i].T).max(1)
+                    best = None
+                    for p in np.flatnonzero(cosines >= LEAST_COSINE * math.sqrt(min(1, len(words) / PASSAGE))).tolist():
+                        at = int(starts[p])
+                        near = numbers[max(0, at - len(words)):at + PASSAGE + len(words)].tolist()
+                        answered = 2 * len(rare[i].intersection(near)) > len(rare[i])
+                        share = common_subsequence(words, near) / len(words)
+                        if share >= SAME or share >= REWORDED and answered:
+                            best = max(best or (0, 0, 0), (share, float(cosines[p]), -at))
+                    if best:
+                        out.append((doc_id, item_id, best[1], best[0], -best[2]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))],
                 ["doc_id", "item_id", "cosine", "found", "start"])

@@ -35,3 +35,24 @@ def test_items_are_found_word_for_word_and_reworded(spark, sf001, monkeypatch):
     assert len({(10_000 + i, i) for i in items} & found) >= 0.9 * len(items)
     assert len({d for d, _ in found if d < 10_000} - {d for d, _ in exact}) <= 3
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_long_items_are_found_too(spark, sf001):
+    # Items made up for the test: words of the documents in random order, put into a clean text whole
+    # or with every fifth word replaced.
+    rng = random.Random(3)
+    texts = [r.text.split() for r in jobs.documents(spark, sf001).orderBy("doc_id").collect() if r.text]
+    words, long = [w for t in texts for w in t], [t for t in texts if len(t) > 300]
+    items = {i: rng.choices(words, k=250) for i in range(40)}
+    docs = []
+    for i, item in items.items():
+        around = rng.choice(long)
+        at = rng.randrange(100, 200)
+        held = item if i < 20 else [w if k % 5 else "other" for k, w in enumerate(item)]
+        docs.append((i, " ".join(around[:at] + held + around[at:300])))
+    more = jobs.documents(spark, sf001).selectExpr("doc_id + 1000000 AS doc_id", "text").union(
+        spark.createDataFrame(docs, "doc_id long, text string"))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(more, benchmark).collect()}
+    assert {(i, i) for i in range(20)} <= found
+    assert len({(i, i) for i in range(20, 40)} & found) >= 18
