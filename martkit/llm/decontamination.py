@@ -14,8 +14,8 @@ from martkit.llm.hashing import id_and_text, small_batches
 
 # Items searched for in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 4096
-# Dimensions of the latent space, and documents (about so many, by a hash) that it is fitted on.
-RANK, FITTED_DOCS = 64, 2000
+# Dimensions of the latent space.
+RANK = 64
 # Passages: words in each and from one to the next.
 PASSAGE, STEP = 24, 8
 # Passages of a document and an item this close are compared word by word. Low enough for an item that
@@ -95,19 +95,42 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _cover(n: int, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each of n words the sum of the rows of all passages that hold it."""
-    steps = np.zeros((n + 1, rows.shape[1]))
-    steps[starts] += rows
-    np.add.at(steps, np.minimum(starts + PASSAGE, n), -rows)
-    return np.cumsum(steps[:-1], 0)
+def _cover(texts: list[np.ndarray], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct known word and the sum of the rows of all passages that hold it, once for each place.
+
+    Passages are runs of whole steps, so the sums are made for steps and not for words.
+    """
+    steps = np.array([-(-len(x) // STEP) for x in texts])
+    ends = np.cumsum(steps)
+    numbers = np.zeros((ends[-1], STEP), np.int32)
+    flat = numbers.reshape(-1)
+    for x, start in zip(texts, (ends - steps).tolist(), strict=True):
+        flat[start * STEP:start * STEP + len(x)] = x
+    left = np.repeat(ends, steps) - np.arange(ends[-1])
+    sums = table[numbers[:, 0]]
+    for i in range(1, STEP):
+        sums += table[numbers[:, i]]
+    width = PASSAGE // STEP
+    passages = sums.copy()
+    for i in range(1, width):
+        passages[:-i] += sums[i:] * (left[:-i, None] > i)
+    # A passage is as wide as the others, or the only one of a short text.
+    passages[(left < width) & (left < np.repeat(steps, steps))] = 0
+    cover = passages.copy()
+    for i in range(1, width):
+        cover[i:] += passages[:-i] * (left[:-i, None] > i)
+    known = np.flatnonzero(flat)
+    order = known[np.argsort(flat[known], kind="stable")]
+    new = np.flatnonzero(np.diff(flat[order], prepend=0))
+    return flat[order[new]], np.add.reduceat(cover[order // STEP], new, axis=0) if len(new) else cover[:0]
 
 
 def _fit(texts: DataFrame, search: _Search) -> None:
     """Rarity of each word over all documents, then a randomised singular value decomposition.
 
-    The rows of the decomposed matrix are passages, its columns words. Tasks multiply their passages
-    with a thin matrix, Spark adds up the products, and only that thin result reaches the driver.
+    The rows of the decomposed matrix are the passages of all documents, its columns words. Tasks
+    multiply their passages with a thin matrix, Spark adds up the products, and only that thin result
+    reaches the driver.
     """
     shared = texts.sparkSession.sparkContext.broadcast(search.vocabulary)
     size = len(search.vocabulary) + 1
@@ -127,7 +150,6 @@ def _fit(texts: DataFrame, search: _Search) -> None:
         frequencies[r.word] = r.n
     search.rarity = np.log((n_docs + 1) / frequencies)
     search.rarity[0] = 0
-    fitted = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1.0, FITTED_DOCS / n_docs) * 1_000_000)
     rank = min(RANK, size)
 
     def product(thin: np.ndarray) -> np.ndarray:
@@ -139,19 +161,15 @@ def _fit(texts: DataFrame, search: _Search) -> None:
                 texts = [n for t in batch.column("text").to_pylist() if len(n := _numbers(t, shared.value))]
                 if not texts:
                     continue
-                # The sum over the passages that hold a word, for each word in turn.
-                rows = np.concatenate([_cover(len(n), *_passages(n, sent.value)) for n in texts])
-                numbers = np.concatenate(texts)
-                order = np.argsort(numbers, kind="stable")
-                new = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-                total[numbers[order][new]] += np.add.reduceat(rows[order], new, axis=0)
+                words, rows = _cover(texts, sent.value)
+                total[words] += rows
             found = np.flatnonzero(np.abs(total).sum(1))
             yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(total[found, i]) for i in range(rank))],
                                              ["word", *(f"y{i}" for i in range(rank))])
 
         names = [f"y{i}" for i in range(rank)]
         out = np.zeros((size, rank))
-        for r in (fitted.mapInArrow(multiply, "word long, " + ", ".join(f"{n} double" for n in names))
+        for r in (texts.mapInArrow(multiply, "word long, " + ", ".join(f"{n} double" for n in names))
                   .groupBy("word").agg(*(F.sum(n) for n in names)).collect()):
             out[r[0]] = r[1:]
         return out * search.rarity[:, None]

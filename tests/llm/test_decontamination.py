@@ -56,3 +56,12 @@ def test_long_items_are_found_too(spark, sf001):
     found = {(r.doc_id, r.item_id) for r in find_benchmark_items(more, benchmark).collect()}
     assert {(i, i) for i in range(20)} <= found
     assert len({(i, i) for i in range(20, 40)} & found) >= 18
+
+
+def test_words_of_every_document_have_a_direction(spark):
+    # Texts made up for the test: each document has words of its own, and each item is one of them.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(6000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(texts[::200], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(i, i) for i, _ in texts[::200]}
