@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ BLOCK_ITEMS = 4096
 RANK = 64
 # Passages: words in each and from one to the next.
 PASSAGE, STEP = 24, 8
-# Passages of a document and an item this close are compared word by word. Low enough for an item that
-# keeps only the share REWORDED of its words.
-LEAST_COSINE = 0.35
+# Passages of a document and an item this close are compared word by word. Far below what an item gives
+# that keeps only the share REWORDED of its words, also when rare words stand around it.
+LEAST_COSINE = 0.1
 # Share of an item's words found in order: enough alone, or together with its rarest words.
 SAME, REWORDED = 0.8, 0.6
 ANSWER_WORDS = 5
@@ -54,7 +55,7 @@ class _Search:
 def _numbers(text: bytes, vocabulary: dict[bytes, int]) -> np.ndarray:
     """Number of each word; 0 for words that no item has."""
     words = words_of(text)
-    return np.fromiter((vocabulary.get(w, 0) for w in words), np.int64, len(words))
+    return np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
 
 
 def _passages(numbers: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,7 @@ def _fit(texts: DataFrame, search: _Search) -> None:
 
         def multiply(batches):
             total = np.zeros((size, rank))
-            for batch in small_batches(batches, max_bytes=1 << 20):
+            for batch in small_batches(batches, max_bytes=1 << 18):
                 texts = [n for t in batch.column("text").to_pylist() if len(n := _numbers(t, shared.value))]
                 if not texts:
                     continue
