@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import (conversations, decontamination, language_id, line_dedup, near_dedup, packing,
-                         repeated_passages, sharding, toxicity)
+                         repeated_passages, sharding, source_audit, toxicity)
 
 SHARDS = 8
 
@@ -78,3 +78,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.find_benchmark_items(documents(spark, tables_dir),
                                                 spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of every source are from the other sources of its language, and which stand out."""
+    return source_audit.source_divergence(documents(spark, tables_dir))
