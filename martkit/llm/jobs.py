@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (conversations, decontamination, language_id, line_dedup, near_dedup, packing,
+from martkit.llm import (conversations, decontamination, language_id, line_dedup, mixing, near_dedup, packing,
                          repeated_passages, sharding, source_audit, toxicity)
 
 SHARDS = 8
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the words of every source are from the other sources of its language, and which stand out."""
     return source_audit.source_divergence(documents(spark, tables_dir))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of its sources by weight."""
+    return mixing.mix_sources(documents(spark, tables_dir))
