@@ -41,8 +41,9 @@ def decide_large_first(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Decide documents from the largest on; all smaller ones together make up for each decision.
 
     ``sizes`` fall. Taking or leaving a document changes the expected size and number of what is taken,
-    so the chances of all later documents move by ``a + b * size``, which restores both totals, or at
-    least the size. A decision that would push a later chance out of 0 to 1 stays open.
+    so the chances of all later documents move by ``a + b * size``, which restores both totals. Where
+    that would push a later chance out of 0 to 1, only the size is restored and the number stays due
+    until smaller documents can make up for it; where even that fails, the document stays open.
     """
     n, draw, chances = len(sizes), np.random.default_rng(len(sizes)), chances.copy()
 
@@ -51,7 +52,7 @@ def decide_large_first(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
 
     sums, squares = later(sizes, np.cumsum), later(sizes**2, np.cumsum)
     lowest, highest = later(chances, np.minimum.accumulate), later(chances, np.maximum.accumulate)
-    size, drawn, a, b = sizes.tolist(), draw.random(n).tolist(), 0.0, 0.0
+    size, drawn, a, b, due = sizes.tolist(), draw.random(n).tolist(), 0.0, 0.0, 0.0
     for i in range(n):
         chances[i] = p = min(1.0, max(0.0, chances[i] + a + b * size[i]))
         rest = n - i - 1
@@ -61,15 +62,17 @@ def decide_large_first(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
         owed, spread = p - taken, rest * squares[i] - sums[i]**2
         ways = []
         if spread > 1e-9 * rest * squares[i]:
-            slope = owed * (rest * size[i] - sums[i]) / spread
-            ways.append(((owed - slope * sums[i]) / rest, slope))
+            for number in (owed + due, owed + due / 4, owed):
+                slope = (owed * rest * size[i] - number * sums[i]) / spread
+                ways.append(((number - slope * sums[i]) / rest, slope))
         if sums[i]:
             ways.append((owed * size[i] / sums[i], 0.0))
         elif not size[i]:
-            ways.append((owed / rest, 0.0))
+            ways.append(((owed + due) / rest, 0.0))
         for more_a, more_b in ways:
             ends = a + more_a + (b + more_b) * size[i + 1], a + more_a + (b + more_b) * size[-1]
             if lowest[i] + min(ends) >= 0 and highest[i] + max(ends) <= 1:
+                due += owed - more_a * rest - more_b * sums[i]
                 a, b, chances[i] = a + more_a, b + more_b, taken
                 break
     return chances
@@ -121,8 +124,6 @@ def balanced_sample(units: DataFrame) -> DataFrame:
     ``units`` has ``id, source, size, chance``. Each source is balanced in buckets of bounded size, by a
     hash of the ids; the few documents that a bucket leaves open are balanced again with those of
     other buckets, until one bucket for each source is left, whose last documents are decided together.
-    The size comes first: where a few very large documents can't be made up for in both, the number
-    gives way by a few hundredths.
     The result depends on the rows alone, not on how they were stored or dealt.
     """
     buckets, decided = -(-units.count() // BUCKET) or 1, []
