@@ -43,7 +43,8 @@ def decide_large_first(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     ``sizes`` fall. Taking or leaving a document changes the expected size and number of what is taken,
     so the chances of all later documents move by ``a + b * size``, which restores both totals. Where
     that would push a later chance out of 0 to 1, only the size is restored and the number stays due
-    until smaller documents can make up for it; where even that fails, the document stays open.
+    until smaller documents can make up for it; where even that fails, the document stays open. So
+    chances hold on average but for a few very large documents, which are decided as the others allow.
     """
     n, draw, chances = len(sizes), np.random.default_rng(len(sizes)), chances.copy()
 

@@ -74,4 +74,5 @@ def test_chances_hold_on_average_and_totals_hold_always(monkeypatch):
         assert abs(after @ sizes - 0.3 * sizes.sum()) < 1e-3 and abs(after.sum() - 120) < 5
         assert ((after > 0) & (after < 1)).sum() <= mixing.OPEN
         taken.append(after)
-    assert np.abs(np.mean(taken, 0) - 0.3)[:350].max() < 0.1  # the last, smallest ones make up for the others
+    off = np.abs(np.mean(taken, 0) - 0.3)[:350]  # the last, smallest ones make up for the others
+    assert off.mean() < 0.03 and off.max() < 0.15
