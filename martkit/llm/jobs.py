@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (conversations, decontamination, language_id, line_dedup, mixing, near_dedup, packing,
-                         repeated_passages, sharding, source_audit, toxicity)
+from martkit.llm import (collocations, conversations, decontamination, language_id, line_dedup, mixing, near_dedup,
+                         packing, repeated_passages, sharding, source_audit, toxicity)
 
 SHARDS = 8
 
@@ -88,3 +88,8 @@ def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into a mix of its sources by weight."""
     return mixing.mix_sources(documents(spark, tables_dir))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than chance."""
+    return collocations.find_collocations(documents(spark, tables_dir))
