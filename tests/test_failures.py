@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from martkit.functions.columns import normalize_timestamp
 from martkit.functions.conversion import convert_text
 from martkit.plans import builds
-from martkit.plans.history_jobs import pending_times
 from martkit.sources.sinks import write_table
 from martkit.streaming.validation import current_tables, orders_quarantine_stream
 
@@ -36,14 +35,6 @@ def test_an_attempt_without_its_commit_row_is_not_read(spark, sf001, out_dir):
     assert (found_clean.count(), found_quarantine.count()) == (clean.count(), before)
 
 
-def test_late_extracts_are_an_error():
-    days = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
-    assert pending_times(days, [{"extract_ts": days[0]}]) == days[1:]
-    assert pending_times(days, []) == days
-    with pytest.raises(ValueError, match="rebuild"):
-        pending_times(days, [{"extract_ts": days[0]}, {"extract_ts": days[2]}])
-
-
 def test_runs_without_an_output_root_register_nothing(spark, sf001, out_dir):
     builds.dim_products_build(spark, sf001, out_dir)
 
