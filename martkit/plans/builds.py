@@ -211,6 +211,13 @@ def store_core_marts(spark: SparkSession, sources: dict[str, DataFrame], lookups
     store_dim_products(spark, sources["products"], lookups.get("product_categories"), root, run_ts, fmt)
 
 
+def stage_sources(sources: dict[str, DataFrame], environment: str = "lakehouse") -> dict[str, DataFrame]:
+    """Publish the staging views; returns them by the names of their sources, as the marts read them."""
+    return {"customers": models.stg_customers(sources["customers"], environment),
+            "retail_orders": models.stg_orders(sources["retail_orders"], environment),
+            "products": models.stg_products(sources["products"], environment)}
+
+
 def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
                 environment: str = "lakehouse") -> dict[str, DataFrame]:
     """Load the lookups, publish the staging views and store the four marts.
@@ -222,11 +229,8 @@ def build_marts(spark: SparkSession, source_root: str, root: str, run_ts=None,
     seed_load(spark, source_root, root)
     lookups = read_lookups(spark, root)
     s = read_sources(spark, source_root)
-    models.stg_customers(s["customers"], environment)
-    models.stg_orders(s["retail_orders"], environment)
-    models.stg_products(s["products"], environment)
     # The legacy environment has no lookups: its marts carry placeholders.
-    store_core_marts(spark, s, {} if environment == LEGACY else lookups, root, run_ts)
+    store_core_marts(spark, stage_sources(s, environment), {} if environment == LEGACY else lookups, root, run_ts)
     store_customer_sales_summary(spark, root, run_ts)
     tables = lazy_models(s["customers"], s["retail_orders"], s["products"], lookups["region_codes"],
                          lookups["product_categories"], run_ts)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import job_root
+from martkit.session import job_root, materialize
 from martkit.sources.tables import SOURCE_SCHEMAS, conform_to_schema, read_sources
 
 # Columns that may not be null in each source table.
@@ -36,9 +37,12 @@ def create_and_load(spark: SparkSession, source_root: str, root: str | None = No
     """Drop and recreate ``customers``, ``retail_orders`` and ``products`` in ``schema_name``
     with their declared types (stored under ``root``), then insert every source row.
 
-    All required columns are checked first; a null fails the load before any table is replaced.
-    Returns ``table_name, record_count`` of the rows inserted.
+    All required columns are checked and all rows converted first, so a null or a value that does not
+    fit fails the load before any table is replaced. Without ``root`` the tables go to a scratch folder
+    and a schema of their own, and those of the warehouse stay as they are. Returns ``table_name,
+    record_count`` of the rows inserted.
     """
+    schema_name = schema_name if root else f"{schema_name}_{uuid.uuid4().hex}"
     root = job_root(spark, root, "create_and_load")
     sources = read_sources(spark, source_root, tuple(SOURCE_SCHEMAS))
     problems = {name: {c: n for c, n in null_counts(sources[name], cols).items() if n}
@@ -46,13 +50,14 @@ def create_and_load(spark: SparkSession, source_root: str, root: str | None = No
     problems = {k: v for k, v in problems.items() if v}
     if problems:
         raise RequiredColumnNull(f"required columns hold nulls: {problems}")
+    converted = {name: materialize(conform_to_schema(sources[name], schema)) for name, schema in SOURCE_SCHEMAS.items()}
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION '{root}/{schema_name}'")
     counts = []
     for name, schema in SOURCE_SCHEMAS.items():
         table = f"{schema_name}.{name}"
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} ({ddl(schema)}) USING parquet LOCATION '{root}/{schema_name}/{name}'")
-        conform_to_schema(sources[name], schema).write.insertInto(table, overwrite=True)
+        converted[name].write.insertInto(table, overwrite=True)
         counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("record_count"))
                       .select(F.lit(name).alias("table_name"), "record_count"))
     return reduce(DataFrame.unionByName, counts)

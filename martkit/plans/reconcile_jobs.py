@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from martkit.operators import reconcile
 from martkit.plans import builds
-from martkit.session import job_root, resolve_run_ts
+from martkit.plans.checks import lazy_models
+from martkit.session import job_root
 from martkit.sources.sinks import export_csv, import_csv, layer_path, read_table, write_table
 from martkit.sources.tables import LOOKUP_TABLES, load_lookup, read_source, read_sources
 
@@ -33,16 +34,17 @@ def table_counts(spark: SparkSession, source_root: str, environment: str = "lake
     """Rows of the three sources and three core marts in one environment, sorted by table name.
 
     The marts are counted as stored below the warehouse ``root``, so a missing or cut mart shows.
-    Without a root they are built in a scratch folder first.
+    Without a root the rows that a build would store are counted, and only the columns that decide
+    their number are read.
     """
     sources = read_sources(spark, source_root)
     if root is None:
-        root = job_root(spark, None, "table_counts")
-        lookups = {} if environment == builds.LEGACY else {
-            name: load_lookup(spark, source_root, name) for name in LOOKUP_TABLES}
-        builds.store_core_marts(spark, sources, lookups, root, resolve_run_ts(spark), fmt)
-    marts = {name: read_table(spark, layer_path(root, builds.MARTS_SCHEMA, name), fmt=fmt)
-             for name in builds.CORE_MARTS}
+        lookups = [None if environment == builds.LEGACY else load_lookup(spark, source_root, name) for name in LOOKUP_TABLES]
+        models = lazy_models(*sources.values(), *lookups)
+        marts = {name: models[name] for name in builds.CORE_MARTS}
+    else:
+        marts = {name: read_table(spark, layer_path(root, builds.MARTS_SCHEMA, name), fmt=fmt)
+                 for name in builds.CORE_MARTS}
     return reconcile.table_counts({f"source.{name}": df for name, df in sources.items()} | marts, environment)
 
 
