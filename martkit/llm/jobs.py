@@ -59,8 +59,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that a document is toxic, learned from four fifths of the labelled ones."""
     docs = documents(spark, tables_dir)
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out()).join(labels, "doc_id"))
+    model = toxicity.train_by_id(docs.where(~held_out()), spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.hashing import mix
 from martkit.session import materialize
 
 # Keys as steps from one to the next and owners as distances from the smallest, in as few bytes as
@@ -33,8 +34,8 @@ def shared_keys(items: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[t
 
     ``keys_of`` turns an Arrow batch of ``items`` into pairs of arrays: 64-bit keys and the 64-bit
     ids of the items that hold them. Returns ``owner, first`` once for each two linked items of a
-    task, or, ``with_keys``, rows ``owner, keys``: the keys (packed 64-bit values) that a smaller
-    item holds too. Keys that several items of one batch hold are reduced to the smallest holder
+    task, or, ``with_keys``, one row ``owner, keys`` for each item that shares any: the keys (packed 64-bit
+    values) that a smaller item holds too. Keys that several items of one batch hold are reduced to the smallest holder
     before the shuffle, so a very frequent key sends one row for each batch, not for each holder.
     The shuffle deals keys evenly by value; a task holds one such share, so
     ``spark.sql.shuffle.partitions`` should grow with the data.
@@ -83,16 +84,33 @@ def shared_keys(items: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[t
             both = np.unique(np.stack([owners, firsts], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["owner", "first"])
             return
+        part = (mix(owners.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        keys, owners, part = keys[order], owners[order], part[order]
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
+        yield _rows([(int(part[a]), owners[a:b].tobytes(), keys[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)],
+                    ["part", "owners", "keys"], [pa.int32(), pa.binary(), pa.binary()])
+
+    def by_owner(batches):
+        owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for batch in batches:
+            owners += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("owners")]
+            keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("keys")]
+        owners, keys = np.concatenate(owners), np.concatenate(keys)
         order = np.argsort(owners, kind="stable")
-        keys, owners = keys[order], owners[order]
-        cuts = np.r_[0, np.flatnonzero(np.diff(owners)) + 1, len(owners)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(owners[cuts[:-1]]),
-             pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-            ["owner", "keys"])
-
-    return (items.mapInArrow(pack, _PACKED).repartitionById(parts, "part")
-            .mapInArrow(link, "owner long, keys binary" if with_keys else "owner long, first long"))
+        owners, keys = owners[order], keys[order]
+        cuts = np.r_[0, np.flatnonzero(np.diff(owners)) + 1, len(owners)] if len(owners) else np.zeros(1, int)
+        for some in range(0, len(cuts) - 1, 1000):
+            ends = cuts[some:some + 1001]
+            yield _rows([(int(owners[a]), keys[a:b].tobytes()) for a, b in zip(ends, ends[1:], strict=False)],
+                        ["owner", "keys"], [pa.int64(), pa.binary()])
+
+    dealt = items.mapInArrow(pack, _PACKED).repartitionById(parts, "part")
+    if not with_keys:
+        return dealt.mapInArrow(link, "owner long, first long")
+    # What each task knows of an item goes to that item's task, so an item costs one row and not one for each task.
+    return (dealt.mapInArrow(link, "part int, owners binary, keys binary").repartitionById(parts, "part")
+            .mapInArrow(by_owner, "owner long, keys binary"))
 
 
 def _by_key(keys: np.ndarray, owners: np.ndarray):

@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
             for doc_id, text, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "keys")), strict=True):
                 words, factors = text.split(), []
                 if packed:
-                    known = np.isin(shingles(hash_all(words), width), np.frombuffer(b"".join(packed), np.uint64))
+                    known = np.isin(shingles(hash_all(words), width), np.frombuffer(packed, np.uint64))
                     factors = parse(known, width)
                 keep = np.ones(len(words), bool)
                 for start, n in factors:
@@ -65,5 +65,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
                 ["doc_id", "n_words", "n_removed", "factors", "kept"])
 
     known = (shared_keys(texts.where("doc_id IS NOT NULL"), keys_of, with_keys=True)
-             .groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias("keys")))
+             .withColumnRenamed("owner", "doc_id"))
     return texts.join(known, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(cut, SCHEMA)

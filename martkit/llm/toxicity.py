@@ -8,7 +8,7 @@ from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.hashing import id_and_text, small_batches
@@ -136,13 +136,38 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic")
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel([], np.zeros(0), -1.0)
-    share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_TEXTS / sizes[1])).otherwise(min(1.0, TRAINING_TEXTS / sizes[0]))
-    chosen = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-              .dropDuplicates(["text"])
+    chosen = (rows.where(_chosen(F.xxhash64("text"), sizes)).dropDuplicates(["text"])
               .select(F.xxhash64("text").alias("doc_id"), F.col("text").cast("binary").alias("text"), "toxic"))
+    return _fit(materialize(chosen), sizes)
+
+
+def train_by_id(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                label_col: str = "toxic") -> ToxicityModel:
+    """As :func:`train`, for labels in a table of their own: what is learned from is chosen by id and hash.
+
+    Only ids, hashes and labels meet in the join of the two tables; of the texts, no more than the chosen
+    ones leave their place.
+    """
+    hashes = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    rows = materialize(hashes.join(known, "id"))
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if not sizes.get(0) or not sizes.get(1):
+        return ToxicityModel([], np.zeros(0), -1.0)
+    chosen = rows.where(_chosen(F.col("hash"), sizes)).dropDuplicates(["hash"]).dropDuplicates(["id"])
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+             .join(F.broadcast(chosen), "id").where(F.xxhash64(F.col("text").cast("string")) == F.col("hash"))
+             .dropDuplicates(["id"]).select(F.col("hash").alias("doc_id"), "text", "toxic"))
+    return _fit(materialize(texts), sizes)
+
+
+def _chosen(text_hash: Column, sizes: dict[int, int]) -> Column:
+    """Whether a labelled text is learned from: about ``TRAINING_TEXTS`` of each kind, by hash."""
+    share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_TEXTS / sizes[1])).otherwise(min(1.0, TRAINING_TEXTS / sizes[0]))
+    return F.pmod(text_hash, F.lit(1_000_000)) < share * 1_000_000
 
-    chosen = materialize(chosen)
 
+def _fit(chosen: DataFrame, sizes: dict[int, int]) -> ToxicityModel:
     def count(parts_of):
         def run(batches):
             for batch in small_batches(batches):

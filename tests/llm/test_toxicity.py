@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from martkit.llm import jobs
+from martkit.llm import jobs, toxicity
 from martkit.llm.toxicity import DECAY, SUBSEQUENCE, _letters, _sum, score, train
 
 
@@ -33,3 +33,15 @@ def test_held_out_texts_and_odd_ones(spark, sf001):
     assert by_id == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 0}
     one_kind = train(labelled.where("toxic = 0"))
     assert score(docs, one_kind).agg(F.max("predicted")).first()[0] == 0
+
+
+def test_labels_in_their_own_table_teach_the_same(spark):
+    insults = ["blorkface", "snizzlewort"]  # invented for the test
+    texts = [f"note {i} of the quiet garden path " + (insults[i % 2] if i % 4 == 0 else "flower") for i in range(400)]
+    texts += [texts[0], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0), None) for i in range(390)] + [(391, None, None)], "doc_id long, toxic int, text string")
+    one = toxicity.train(docs.join(labels.drop("text"), "doc_id"))
+    other = toxicity.train_by_id(docs, labels)
+    assert one.landmarks == other.landmarks and one.landmarks
+    assert abs(one.weights - other.weights).max() < 1e-6
