@@ -87,3 +87,24 @@ def schema_compare(tables: DataFrame, columns: DataFrame, legacy: str = "retail_
     status = (F.when(~in_lake, "missing_in_lake").when(~in_legacy, "missing_in_legacy")
               .when(F.col("legacy_type") == F.col("lake_type"), "match").otherwise("type_differs"))
     return j.select("table_name", "column_name", "legacy_type", "lake_type", status.alias("status"))
+
+
+def create_statements(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """``database_name, table_name, ddl``: the statement that creates each base table with its mapped types.
+
+    A table without columns, or with two column names that differ in case only, can't be created: its
+    ``ddl`` is null.
+    """
+    def quoted(name):
+        return F.concat(F.lit("`"), F.replace(F.col(name), F.lit("`"), F.lit("``")), F.lit("`"))
+
+    kind = F.coalesce(target_type("column_type", "decimal_total_digits", "decimal_fractional_digits"), F.lit("STRING"))
+    text = F.concat(quoted("column_name"), F.lit(" "), kind, F.when(F.col("nullable") == "N", " NOT NULL").otherwise(""))
+    listed = columns.groupBy("database_name", "table_name").agg(
+        F.array_sort(F.collect_list(F.struct("column_id", "column_name", text.alias("text")))).alias("c"),
+        F.count_distinct(F.lower("column_name")).alias("names"))
+    ddl = F.when(F.size("c") == F.col("names"), F.concat(
+        F.lit("CREATE TABLE "), quoted("database_name"), F.lit("."), quoted("table_name"), F.lit(" ("),
+        F.array_join("c.text", ", "), F.lit(")")))
+    return (tables.where("table_kind = 'T'").select("database_name", "table_name")
+            .join(listed, ["database_name", "table_name"], "left").select("database_name", "table_name", ddl.alias("ddl")))

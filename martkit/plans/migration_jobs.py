@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 from martkit.functions.conversion import conversion_failed, convert_text
 from martkit.functions.types import is_fixed_char, spark_type, target_type
 from martkit.operators import dictionary
+from martkit.operators.ranges import key_ranges
+from martkit.operators.type_proposals import propose_types
 from martkit.session import job_root
 from martkit.sources.sinks import layer_path, read_table, write_table
-from martkit.sources.tables import read_source
+from martkit.sources.tables import SOURCE_TABLES, read_source
 
 # Where the archived orders are described in the legacy dictionary.
 ARCHIVE_DATABASE, ARCHIVE_TABLE = "retail_legacy", "orders_archive"
@@ -52,6 +54,12 @@ def migration_plan(spark: SparkSession, source_root: str) -> DataFrame:
                                      read_source(spark, source_root, "dict_indices"))
 
 
+def lakehouse_ddl(spark: SparkSession, source_root: str) -> DataFrame:
+    """The statement that creates each legacy base table in the lakehouse."""
+    return dictionary.create_statements(read_source(spark, source_root, "dict_tables"),
+                                        read_source(spark, source_root, "dict_columns"))
+
+
 def schema_compare(spark: SparkSession, source_root: str, legacy: str = "retail_legacy",
                    lake: str = "retail_lake") -> DataFrame:
     return dictionary.schema_compare(read_source(spark, source_root, "dict_tables"),
@@ -207,3 +215,19 @@ def source_type_fit(spark: SparkSession, source_root: str, database: str = ARCHI
     if not found:
         return spark.createDataFrame([], FIT_SCHEMA)
     return reduce(DataFrame.unionByName, found)
+
+
+# --- planning an extract -------------------------------------------------------------------------
+
+def extract_ranges(spark: SparkSession, source_root: str, ranges: int = 16) -> DataFrame:
+    """Ranges of keys that hold about equally many rows, for each source table."""
+    keys = {"customers": "customer_id", "retail_orders": "order_id", "products": "product_id"}
+    rows = [(name, i, *found) for name, key in keys.items()
+            for i, found in enumerate(key_ranges(read_source(spark, source_root, name), key, ranges), 1)]
+    return spark.createDataFrame(rows, "table_name string, range_no int, lower_key bigint, upper_key bigint, record_count bigint")
+
+
+def text_type_proposal(spark: SparkSession, source_root: str) -> DataFrame:
+    """The narrowest lakehouse type for every text column of the sources and of the export."""
+    return reduce(DataFrame.unionByName, [propose_types(read_source(spark, source_root, name), name)
+                                          for name in (*SOURCE_TABLES, "legacy_order_export")])

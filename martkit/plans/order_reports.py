@@ -9,9 +9,9 @@ from pyspark.sql.window import Window
 from martkit.functions.columns import run_timestamp
 from martkit.plans import builds, migration_jobs, models
 from martkit.plans.history_jobs import history_backfill
-from martkit.plans.upsert_jobs import merge_latest
+from martkit.plans.upsert_jobs import VERSION_ORDER, merge_latest
 from martkit.session import job_root, resolve_run_ts
-from martkit.sources.sinks import read_table
+from martkit.sources.sinks import layer_path, read_table, write_table
 from martkit.sources.tables import read_source
 
 PERIOD = ["order_year", "order_month"]
@@ -100,3 +100,26 @@ def order_history_build(spark: SparkSession, source_root: str, root: str | None
     history = extended_orders(read_source(spark, source_root, "retail_orders"), archive, resolve_run_ts(spark, run_ts))
     path = builds.store(spark, history, root, builds.MARTS_SCHEMA, "order_history", builds.FACT_PARTITIONS)
     return read_table(spark, path, [*builds.FACT_ORDERS_COLUMNS, "origin"])
+
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Every recorded state of an order with the time it held: ``valid_from`` to ``valid_to``, open for the latest.
+
+    Rows without ``updated_at`` are no states. Of several rows with one ``updated_at`` the preferred version
+    is taken, map-side, so an order that was loaded many times costs little.
+    """
+    columns = models.ORDER_COLUMNS
+    states = (orders.where("updated_at IS NOT NULL").groupBy("order_id", F.col("updated_at").alias("valid_from"))
+              .agg(F.max_by(F.struct(*columns), F.struct(*VERSION_ORDER)).alias("r")).select("r.*", "valid_from"))
+    later = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    return states.select(*columns, "valid_from", later.alias("valid_to"))
+
+
+def order_versions_build(spark: SparkSession, source_root: str, root: str | None = None) -> DataFrame:
+    """Store the history of all orders, and the ids of orders without any dated state beside it."""
+    root = job_root(spark, root, "order_versions")
+    orders = read_source(spark, source_root, "retail_orders")
+    path = write_table(order_versions(orders), layer_path(root, builds.SNAPSHOT_SCHEMA, "order_versions"))
+    undated = orders.groupBy("order_id").agg(F.max("updated_at").alias("at")).where("at IS NULL").select("order_id")
+    write_table(undated, layer_path(root, builds.SNAPSHOT_SCHEMA, "orders_without_version"))
+    return read_table(spark, path)

@@ -4,7 +4,7 @@ import pytest
 
 from martkit import sqltext
 from martkit.plans import (builds, checks, migration_jobs, model_jobs, monitoring_jobs,
-                           order_reports, reconcile_jobs, upsert_jobs)
+                           order_reports, reconcile_jobs, sales_reports, upsert_jobs)
 from martkit.session import RUN_TS_CONF
 from tests.compare import assert_same, duck
 from tests.conftest import RUN_TS
@@ -53,6 +53,11 @@ JOBS = {
     "product_tier_mix": model_jobs.product_tier_mix,
     "monthly_net_sales": order_reports.monthly_net_sales,
     "customer_cohort_retention": order_reports.customer_cohort_retention,
+    "order_versions_build": order_reports.order_versions_build,
+    "customer_segment_moves": sales_reports.customer_segment_moves,
+    "region_sales_trend": sales_reports.region_sales_trend,
+    "lakehouse_ddl": migration_jobs.lakehouse_ddl,
+    "text_type_proposal": migration_jobs.text_type_proposal,
     "order_load_latency": monitoring_jobs.order_load_latency,
     "silent_customer_changes": monitoring_jobs.silent_customer_changes,
 }
