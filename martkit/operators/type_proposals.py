@@ -34,12 +34,12 @@ def propose_types(table: DataFrame, name: str) -> DataFrame:
     null and blank texts count for nothing, and a column without values stays text.
     """
     columns = [c for c, kind in table.dtypes if kind == "string"]
-    counts = table.agg(*[F.count_if(~is_blank(c) & fits(c, t)).alias(f"{i} {t}") for i, c in enumerate(columns) for t in CANDIDATES])
-    rows = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("k"), F.lit(t).alias("candidate_type"),
-                 F.col(f"`{i} {t}`").alias("fitting_values"), (F.col(f"`{i} STRING`") - F.col(f"`{i} {t}`")).alias("other_values"),
-                 F.array_position(F.array(*[(F.col(f"`{i} {u}`") == F.col(f"`{i} STRING`")) & ((F.col(f"`{i} STRING`") > 0) | F.lit(u == "STRING"))
-                                            for u in CANDIDATES]), True).alias("first"))
-        for i, c in enumerate(columns) for k, t in enumerate(CANDIDATES)])).alias("r")).select("r.*")
-    return rows.select(F.lit(name).alias("table_name"), "column_name", "candidate_type", "fitting_values", "other_values",
-                       (F.col("first") == F.col("k") + 1).alias("proposed"))
+    named = table.sparkSession.createDataFrame([(c, None) for c in columns], "column_name string, text string")
+    texts = table.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns])))
+    counts = named.unionByName(texts).groupBy("column_name").agg(
+        *[F.count_if(~is_blank("text") & fits("text", t)).alias(t) for t in CANDIDATES])
+    complete = F.array(*[(F.col(t) == F.col("STRING")) & ((F.col("STRING") > 0) | F.lit(t == "STRING")) for t in CANDIDATES])
+    return counts.select("column_name", "STRING", F.array_position(complete, True).alias("first"), F.posexplode(F.array(*[
+        F.struct(F.lit(t).alias("candidate_type"), F.col(t).alias("fitting_values")) for t in CANDIDATES])).alias("at", "c")).select(
+        F.lit(name).alias("table_name"), "column_name", "c.candidate_type", "c.fitting_values",
+        (F.col("STRING") - F.col("c.fitting_values")).alias("other_values"), (F.col("first") == F.col("at") + 1).alias("proposed"))
