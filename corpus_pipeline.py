@@ -31,9 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep each line where it occurs first; drop documents of which nothing else was left."""
-    cut = line_dedup.remove_repeated_lines(docs).where((F.size("removed") == 0) | (F.trim("text") != ""))
-    others = docs.select(F.col("doc_id").alias("id"), "lang", "source").dropDuplicates(["id"])
-    return (cut.join(others, F.col("doc_id").eqNullSafe(F.col("id")))
+    cut = line_dedup.remove_repeated_lines(docs, keep=("lang", "source"))
+    return (cut.where((F.size("removed") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS))
 
 

@@ -104,15 +104,17 @@ def _links_of(edits: int):
     return links_of
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text",
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first of each group of equal or nearly equal lines and remove the others.
 
     Lines are split at line feeds and compared without white space at their ends; lines of
     ``LEAST_CHARS`` or more are linked up to ``edits`` edits, and groups follow links. The first line
     is that of the smallest document id, then the smallest line number. Blank lines stay. Returns one
     row for each input row: ``doc_id, n_lines, removed`` (line number, group and the document that
-    keeps the line) and ``text`` without those lines; a null text becomes empty. Rows without an id
-    are left as they are. Rows that share an id lose the same line numbers.
+    keeps the line) and ``text`` without those lines, and the row's own columns named in ``keep``; a null
+    text becomes empty. Rows without an id are left as they are. Rows that share an id lose the same line
+    numbers.
     """
     texts = id_and_text(docs, id_col, text_col)
     positions: dict[int, list] = {}
@@ -158,7 +160,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
                 counts.append(len(lines) if text else 0)
                 kept.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text.decode())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), batch.column("removed"),
-                                              pa.array(kept, pa.string())], ["doc_id", "n_lines", "removed", "text"])
+                                              pa.array(kept, pa.string()), batch.column("own")], ["doc_id", "n_lines", "removed", "text", "own"])
 
     known = texts.where("doc_id IS NOT NULL")
     rows = materialize(known.mapInArrow(occurrences, "doc_id long, line int, line_id long, chars int"))
@@ -177,6 +179,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
     removed = (grouped.join(first, "group_id").where("struct(doc_id, line) != first")
                .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("line", "group_id", F.col("first.doc_id").alias("kept_in")))).alias("removed")))
     item = "array<struct<line:int,group_id:long,kept_in:long>>"
-    return (texts.join(removed, "doc_id", "left")
-            .select("doc_id", "text", F.coalesce("removed", F.array().cast(item)).alias("removed"))
-            .mapInArrow(cut, f"doc_id long, n_lines long, removed {item}, text string"))
+    own = F.struct(F.lit(True).alias("row"), *[F.col(c).alias(f"own_{c}") for c in keep]).alias("own")
+    whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), own)
+    done = (whole.join(removed, "doc_id", "left")
+            .select("doc_id", "text", F.coalesce("removed", F.array().cast(item)).alias("removed"), "own"))
+    schema = f"doc_id long, n_lines long, removed {item}, text string, own {done.schema['own'].dataType.simpleString()}"
+    return done.mapInArrow(cut, schema).select(
+        "doc_id", "n_lines", "removed", "text", *[F.col(f"own.own_{c}").alias(c) for c in keep])

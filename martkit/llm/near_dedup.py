@@ -68,7 +68,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     when ``100 * shared >= percent * union`` over their distinct shingles; groups follow links.
     Returns ``doc_id, n_shingles, component_id`` (the smallest id of the group) and ``kept`` (true
     for that document). A text without words, an empty or a null text is linked with nothing. Rows
-    without an id belong to their text's group and are kept only if the group has no id at all.
+    without an id belong to the group of an equal text that has one; others are linked with nothing and kept.
     Repeated rows are returned as often as they occur. Other columns are ignored.
     """
     texts = id_and_text(docs, id_col, text_col)

@@ -28,7 +28,8 @@ class Encoder(dict):
     """Token ids of texts as packed unsigned 32-bit values, remembered by word.
 
     The vocabulary splits texts before every space that precedes a word, so the ids of a text are
-    those of its words in a row. Texts with other white space after a space are encoded whole.
+    those of its words in a row. Texts with other white space after a space are encoded whole. A token
+    that was added to the vocabulary has its own id wherever it stands, and ends the text before it.
     """
 
     def __init__(self, vocabulary: str):
@@ -37,8 +38,9 @@ class Encoder(dict):
         hidden = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model["added_tokens"]}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in model["added_tokens"]}
+        self.border = re.compile("|".join(f"({re.escape(x)})" for x in sorted(self.added, key=len, reverse=True)) or r"(?!)")
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in self.added}
         self.plain = tiktoken.Encoding("documents", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -48,6 +50,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.border.search(text):
+            return b"".join(self.added.get(part) or self.encode(part) for part in self.border.split(text) if part)
         first, *rest = text.split(" ")
         if _SPACES.search(text):
             return array("I", self.plain.encode_ordinary(text)).tobytes()

@@ -10,7 +10,8 @@ from martkit.llm.packing import pack_sequences
 
 # Made up for the test: white space, other scripts, contractions and strings that look like markers.
 ODD = ["", None, " ", "  a", "a ", "a  b", "a\n b", "a \n b", "\t x  y z", "it's we'll  I'm", "日本語 テキスト", "é È ß 😀😀",
-       "a\r\n\r\nb   c", "x" * 5000, "1 22 333 +4.5%", "\x1c \x1d a", "a\u0085 b", "!!! ?? ...\n\n\n", "​ ﻿ q"]
+       "a\r\n\r\nb   c", "x" * 5000, "1 22 333 +4.5%", "\x1c \x1d a", "a\u0085 b", "!!! ?? ...\n\n\n", "​ ﻿ q",
+       "a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endoftext| > <|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("size", [16, 1024])
