@@ -14,8 +14,9 @@ from martkit.llm.linking import (connected_components, meetings, shared_keys, sp
 from martkit.session import materialize
 
 EDITS = 2
-# Shorter lines must be equal: two edits would change too much of them.
-LEAST_CHARS = 32
+# The shorter of two lines must have so many characters for the full number of edits, and so many for
+# one edit; still shorter lines must be equal, as an edit would change too much of them.
+LEAST_CHARS, LEAST_CHARS_ONE_EDIT = 32, 16
 # Lines compared in one task at a time; a larger group is dealt into blocks.
 BLOCK_LINES = 3000
 
@@ -31,19 +32,33 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
-def probes(length: int, edits: int) -> list[tuple[int, int, int]]:
-    """``(seed, start, end)`` of the substrings under which a line of this length is looked up.
+def edits_allowed(length: int, edits: int) -> int:
+    """How many edits may separate a line of this length from an equally long or longer one."""
+    return edits if length >= LEAST_CHARS else min(edits, 1) if length >= LEAST_CHARS_ONE_EDIT else 0
+
+
+def probes(length: int, edits: int) -> list[tuple[int, int, int, int, int]]:
+    """``(seed, start, end, start, end)`` of the substrings under which a line of this length is looked up.
 
     Of two lines within ``edits``, the longer one holds a whole segment of the shorter one, shifted
     by no more than the edits before it and the edits after it allow. The seed names the shorter
-    line's length and the segment.
+    line's length and the segment. Where one edit is allowed, two of three segments are looked up
+    together, since half of a short line alone is often shared by chance.
     """
     out = set()
-    for shorter in range(max(length - edits, edits + 1), length + 1):
-        extra = length - shorter
-        for i, (start, size) in enumerate(segments(shorter, edits)):
-            left, right = max(-i, extra - (edits - i)), min(i, extra + (edits - i))
-            out |= {(shorter * (edits + 1) + i, start + s, start + s + size)
+    for shorter in range(max(length - edits, 1), length + 1):
+        extra, allowed = length - shorter, edits_allowed(shorter, edits)
+        if not allowed or extra > allowed:
+            continue
+        if allowed == 1:
+            parts = segments(shorter, 2)
+            for changed in range(3):
+                (a, n), (b, m) = ((start + extra * (i > changed), size) for i, (start, size) in enumerate(parts) if i != changed)
+                out.add((shorter * (edits + 2) + changed, a, a + n, b, b + m))
+            continue
+        for i, (start, size) in enumerate(segments(shorter, allowed)):
+            left, right = max(-i, extra - (allowed - i)), min(i, extra + (allowed - i))
+            out |= {(shorter * (edits + 2) + i, start + s, start + s + size, 0, 0)
                     for s in range(left, right + 1) if 0 <= start + s <= length - size}
     return sorted(out)
 
@@ -90,13 +105,15 @@ def _links_of(edits: int):
         if len(items) < 2:
             return []
         length = np.array([len(x) for x in lines])
+        limits = np.array([edits_allowed(n, edits) for n in range(length.max() + 1)])
         letters = np.stack([np.bincount(np.frombuffer(x.encode("utf-32-le"), np.uint32) % 61, minlength=61)
                             for x in lines]).astype(np.int32)
 
         def similar(i, rest):
+            allowed = limits[np.minimum(length[rest], length[i])]
             # An edit changes the count of two letters at most.
-            near = (np.abs(length[rest] - length[i]) <= edits) & (np.abs(letters[rest] - letters[i]).sum(1) <= 2 * edits)
-            near[near] = [within(lines[i], lines[j], edits) for j in rest[near]]
+            near = (np.abs(length[rest] - length[i]) <= allowed) & (np.abs(letters[rest] - letters[i]).sum(1) <= 2 * allowed)
+            near[near] = [within(lines[i], lines[j], int(n)) for j, n in zip(rest[near], allowed[near], strict=True)]
             return near
 
         return list(spanning_links(items, similar))
@@ -108,8 +125,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first of each group of equal or nearly equal lines and remove the others.
 
-    Lines are split at line feeds and compared without white space at their ends; lines of
-    ``LEAST_CHARS`` or more are linked up to ``edits`` edits, and groups follow links. The first line
+    Lines are split at line feeds and compared without white space at their ends. Two lines are linked
+    up to ``edits`` edits if both have ``LEAST_CHARS`` or more, up to one edit if both have
+    ``LEAST_CHARS_ONE_EDIT`` or more, and otherwise if they are equal; groups follow links. The first line
     is that of the smallest document id, then the smallest line number. Blank lines stay. Returns one
     row for each input row: ``doc_id, n_lines, removed`` (line number, group and the document that
     keeps the line) and ``text`` without those lines, and the row's own columns named in ``keep``; a null
@@ -122,11 +140,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
     def keys_of(batch):
         for piece in small_batches([batch]):
             keys, owners = [], []
-            lines = {x for text in piece.column("text").to_pylist() for line in lines_of(text) if len(x := line.strip()) >= LEAST_CHARS}
+            lines = {x for text in piece.column("text").to_pylist() for line in lines_of(text) if len(x := line.strip()) >= LEAST_CHARS_ONE_EDIT}
             for line in lines:
                 n = len(line)
                 own = positions.get(n) or positions.setdefault(n, probes(n, edits))
-                keys += [xxhash.xxh3_64_intdigest(line[a:b], seed) for seed, a, b in own]
+                keys += [xxhash.xxh3_64_intdigest(line[a:b] + line[c:d] if d else line[a:b], seed) for seed, a, b, c, d in own]
                 owners.append(len(own))
             ids = hash_all(list(lines)).view(np.int64)
             yield np.array(keys, np.uint64), np.repeat(ids, owners)

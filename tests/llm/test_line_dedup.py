@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from martkit.llm.line_dedup import LEAST_CHARS, remove_repeated_lines, within
+from martkit.llm.line_dedup import remove_repeated_lines, within
 
 
 def distance(a, b):
@@ -48,7 +48,9 @@ def test_removed_lines_equal_a_comparison_of_every_two_lines(spark):
         return x
 
     for a, b in itertools.combinations(distinct, 2):
-        if min(len(a), len(b)) >= LEAST_CHARS and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
+        shorter = min(len(a), len(b))
+        allowed = 2 if shorter >= 32 else 1 if shorter >= 16 else 0
+        if abs(len(a) - len(b)) <= allowed and distance(a, b) <= allowed:
             group[root(a)] = root(b)
     first, gone = {}, {}
     for d, i, x in lines:
@@ -61,6 +63,19 @@ def test_removed_lines_equal_a_comparison_of_every_two_lines(spark):
         assert found[d].text == "\n".join(x for i, x in enumerate((t or "").split("\n")) if i not in gone.get(d, ()))
 
 
+def test_short_lines_within_one_edit_are_found_at_every_length(spark):
+    rng, rows, near = random.Random(4), [], {}
+    for n in range(10, 36):
+        for _ in range(12):
+            line = "".join(rng.choices("abcdefghijklmnop", k=n))
+            other = edited(rng, line, 1)
+            at = len(rows)
+            rows += [(at, line), (at + 1, other)]
+            near[at + 1] = line == other or min(n, len(other.strip())) >= 16
+    found = {r.doc_id: bool(r.removed) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i] for i in near} == near
+
+
 def test_no_rows_repeated_rows_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert remove_repeated_lines(spark.createDataFrame([], schema)).count() == 0
