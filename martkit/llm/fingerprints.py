@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ def with_fingerprint(df: DataFrame, text: str, out: str, size: int = SIZE, width
     """Add the ``size`` smallest distinct hashes of the text's ``width``-word shingles, in order.
 
     Words are runs without ASCII white space. A text with fewer words counts as one shingle; null,
-    empty and blank texts have an empty fingerprint. Equal texts have equal fingerprints.
+    empty and blank texts have an empty fingerprint. Equal texts have equal fingerprints. A column named ``out`` is replaced.
     """
-    words, hashes = f"{out}_words", F.col(f"{out}_words")
+    words = next(name for i in itertools.count() if (name := f"{out}_words{i}") not in df.columns)
+    hashes = F.col(words)
     split = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
     n = F.size(hashes)
     shingles = (F.when(n == 0, F.array().cast("array<bigint>"))

@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 
 from martkit.llm.hashing import id_and_text, small_batches
 
-# The bounds of the model: about so many labelled texts of each language are learned from, and so
-# many of the most frequent words are kept.
-TRAINING_TEXTS, KNOWN_WORDS = 1500, 60_000
+# The bound of the model: about so many labelled texts of each language are learned from.
+TRAINING_TEXTS = 1500
 LONGEST_RUN = 5
 CACHE_WORDS = 300_000
 UNDECIDED = "und"
 
-# Lower case for A to Z; ASCII punctuation, digits and controls separate words.
-_CLEAN = bytes(c if c >= 128 or chr(c).isalpha() and chr(c).islower() else c + 32 if 65 <= c <= 90 else 32
-               for c in range(256))
+# ASCII punctuation, digits and controls separate words.
+_CLEAN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_CLEAN).split()
+def words_of(text: str) -> list[bytes]:
+    """Words in lower case, as UTF-8."""
+    return text.lower().encode().translate(_CLEAN).split()
 
 
-def runs(word: bytes, n: int) -> list[bytes]:
-    """Character runs of n bytes of a word with its borders marked."""
-    marked = b" " + word + b" "
+def runs(word: bytes, n: int) -> list[str]:
+    """Runs of n characters of a word with its borders marked."""
+    marked = f" {word.decode()} "
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
@@ -38,11 +37,11 @@ def runs(word: bytes, n: int) -> list[bytes]:
 class Table:
     """Log frequency in each language of many strings: a row number for each string, and the rows."""
 
-    row: dict[bytes, int]
+    row: dict[bytes, int] | dict[str, int]
     logs: np.ndarray
 
     @classmethod
-    def of(cls, row: dict[bytes, int], counts: np.ndarray) -> Table:
+    def of(cls, row: dict, counts: np.ndarray) -> Table:
         counts = counts + 0.1
         logs = np.log(counts / counts.sum(0))
         return cls(row, (logs - logs.mean(1, keepdims=True)).astype(np.float32))
@@ -71,7 +70,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     """Learn from texts whose language is given.
 
     At most about ``TRAINING_TEXTS`` texts of each language are used, chosen by a hash of the text;
-    Spark counts their words, and the ``KNOWN_WORDS`` most frequent ones make the model. Rows with a
+    Spark counts their words, and all of them make the model. Rows with a
     null text or language are left out; without any rows the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
@@ -85,7 +84,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         for batch in small_batches(batches):
             found = defaultdict(Counter)
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
-                found[lang].update(words_of(text))
+                found[lang].update(words_of(text.decode()))
             rows = [(lang, word, n) for lang, words in found.items() for word, n in words.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.binary(), pa.int64()))],
@@ -95,13 +94,12 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                .mapInArrow(count, "lang string, word binary, n long")
                .groupBy("word").pivot("lang", sorted(sizes)).agg(F.sum("n")).na.fill(0))
     languages = sorted(sizes)
-    total = sum((F.col(f"`{x}`") for x in languages[1:]), F.col(f"`{languages[0]}`"))
-    top = counted.orderBy(total.desc(), "word").limit(KNOWN_WORDS).collect()
-    counts = np.array([r[1:] for r in top], float).reshape(len(top), len(languages))
-    words = {bytes(r["word"]): i for i, r in enumerate(top)}
+    learned = counted.toArrow().sort_by("word")
+    counts = np.stack([learned.column(i + 1).to_numpy() for i in range(len(languages))], 1).astype(float)
+    words = {word: i for i, word in enumerate(learned.column("word").to_pylist())}
     tables = []
     for n in range(1, LONGEST_RUN + 1):
-        row: dict[bytes, int] = {}
+        row: dict[str, int] = {}
         held = [(row.setdefault(run, len(row)), i) for word, i in words.items() for run in runs(word, n)]
         total = np.zeros((len(row), len(languages)))
         if held:
@@ -146,8 +144,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         names = scores.model.languages
         for batch in small_batches(batches):
             langs, sure = [], []
-            for text in batch.column("text").to_pylist():
-                if not names or not any(map(str.isalpha, text.decode())):
+            for text in map(bytes.decode, batch.column("text").to_pylist()):
+                if not names or not any(map(str.isalpha, text)):
                     langs.append(UNDECIDED)
                     sure.append(0.0)
                     continue

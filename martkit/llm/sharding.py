@@ -33,17 +33,18 @@ def number_within_shards(df: DataFrame, shard: str, order: list[str], slot: str
     """Number the rows of each shard from 0 without a gap, without gathering a shard in one task.
 
     Rows are dealt into groups by a hash of the ``order`` columns, counted by group, and numbered
-    within groups from there on. Rows equal in all these columns are interchangeable.
+    within groups from there on. Rows equal in all these columns are interchangeable. A column of
+    ``df`` named ``slot`` is replaced; all others stay, whatever their names.
     """
-    grouped = df.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_GROUPS)).cast("int"))
-    before = Window.partitionBy(shard).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (grouped.groupBy(shard, "_group").agg(F.count("*").alias("_n"))
-              .select(F.col(shard).alias("_shard"), F.col("_group").alias("_in"),
-                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    numbered = grouped.withColumn("_at", F.row_number().over(Window.partitionBy(shard, "_group").orderBy(*order)))
-    return (numbered.join(F.broadcast(starts), (F.col(shard) == F.col("_shard")) & (F.col("_group") == F.col("_in")))
-            .withColumn(slot, F.col("_start") + F.col("_at") - 1)
-            .drop("_group", "_shard", "_in", "_start", "_at"))
+    # The table's own columns travel in one struct, so that no name of theirs meets a helper's.
+    grouped = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != slot]).alias("row"), F.col(shard).alias("shard"),
+                        F.struct(*order).alias("order"), F.pmod(F.xxhash64(*order), F.lit(NUMBERING_GROUPS)).cast("int").alias("part"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (grouped.groupBy("shard", "part").agg(F.count("*").alias("n"))
+              .select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    numbered = grouped.withColumn("at", F.row_number().over(Window.partitionBy("shard", "part").orderBy("order")))
+    return (numbered.join(F.broadcast(starts), ["shard", "part"])
+            .select("row.*", (F.col("start") + F.col("at") - 1).alias(slot)))
 
 
 def write_shards(df: DataFrame, key: str, weights: list[float], path: str) -> None:

@@ -37,3 +37,5 @@ def test_merged_parts_short_and_empty_texts(spark):
     assert merged == {"x": sorted(prints[0] + prints[1])[:4], "y": prints[2]}
     assert df.select(fp.resemblance(F.col("f"), F.col("f"))).distinct().collect() == [(1.0,)]
     assert df.select(F.length(fp.as_text(F.col("f")))).first()[0] == 48
+    named = fp.with_fingerprint(df.withColumn("f_words0", F.lit("own")), "text", "f")
+    assert named.columns == ["g", "text", "f", "f_words0"] and named.where("f_words0 = 'own'").count() == 6

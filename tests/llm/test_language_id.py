@@ -1,9 +1,8 @@
-import os
-
+import numpy as np
 from pyspark.sql import functions as F
 
 from martkit.llm import jobs
-from martkit.llm.language_id import identify, train
+from martkit.llm.language_id import LONGEST_RUN, identify, runs, train, words_of
 
 
 def test_held_out_documents_are_recognised(spark, sf001):
@@ -22,3 +21,27 @@ def test_new_words_short_texts_and_texts_without_letters(spark):
     assert found[6] in ("de", "en") and found[7] == "en"
     empty = train(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in identify(docs, empty).collect()} == {"und"}
+
+
+def test_scores_equal_a_plain_count_of_words_and_character_runs(spark):
+    rows = [("École école maison", "fr"), ("maison rivière", "fr"), ("школа дом река", "ru"), ("дом дом школа", "ru"),
+            ("school house river", "en"), ("House house", "en")]
+    model = train(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["en", "fr", "ru"]
+
+    def logs(x, parts):
+        known = {p for text, _ in rows for p in parts(text)}
+        total = sum(np.array([sum(parts(text).count(p) for text, lang in rows if lang == name) for name in model.languages]) + 0.1
+                    for p in known)
+        own = np.array([sum(parts(text).count(x) for text, lang in rows if lang == name) for name in model.languages]) + 0.1
+        found = np.log(own / total)
+        return (found - found.mean()) if x in known else None
+
+    for word in ["école", "maison", "дом", "house", "домик", "écolier", "housing", "xx"]:
+        expected = logs(word.encode(), words_of)
+        for n in range(LONGEST_RUN, 0, -1):
+            if expected is None:
+                held = [found for r in runs(word.encode(), n)
+                        if (found := logs(r, lambda text, n=n: [r for w in words_of(text) for r in runs(w, n)])) is not None]
+                expected = np.mean(held, 0) if held else None
+        assert np.allclose(model.score(word.encode()), expected, atol=1e-5), word

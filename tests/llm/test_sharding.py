@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm.sharding import number_within_shards, shard_of, write_shards
 
@@ -25,5 +26,10 @@ def test_rows_are_numbered_without_a_gap(spark, out_dir):
         assert slots == list(range(len(slots)))
     write_shards(df.drop("shard"), "doc_id", [1.0] * 4, os.path.join(out_dir, "shards"))
     assert spark.read.parquet(os.path.join(out_dir, "shards")).count() == len(rows)
+    # Columns of the table may bear any name; only an old slot is replaced.
+    own = df.select("*", *[F.lit("own").alias(c) for c in ("row", "part", "order", "start", "at", "_group", "slot", "a.b")])
+    named = number_within_shards(own, "shard", ["doc_id", "text"])
+    assert named.columns == [c for c in own.columns if c != "slot"] + ["slot"]
+    assert named.where("row = 'own' AND part = 'own' AND at = 'own' AND `a.b` = 'own' AND slot >= 0").count() == len(rows)
     with pytest.raises(ValueError):
         shard_of("doc_id", [1.0, 0.0])
