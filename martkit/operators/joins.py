@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import materialize
+
 # Largest lookup, in rows, that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Pieces of a hot key that make up one task's even share; more pieces fill the tasks more evenly.
+PIECES_PER_SHARE = 8
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -83,3 +87,41 @@ def left_join_skewed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     fill = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]
     unmatched = unmatched.select(*[F.col(c) for c in unmatched.columns], *fill)
     return matched.unionByName(unmatched)
+
+
+def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys that alone hold more rows than half an even share of ``parts`` tasks: ``key, __pieces``.
+
+    One pass with a sketch of frequent items, whose counts never miss a key above the limit. At most
+    ``2 * parts`` keys can be that frequent. ``__pieces`` says into how many pieces a key's rows should
+    be dealt.
+    """
+    at_most = 2 * parts
+    found = df.where(F.col(key).isNotNull()).agg(F.count(key).alias("n"), F.expr(f"approx_top_k(`{key}`, {at_most}, {8 * at_most})").alias("top"))
+    pieces = F.ceil(F.col("item.count") * PIECES_PER_SHARE * parts / F.col("n")).cast("int")
+    return (found.select("n", F.explode("top").alias("item"))
+            .select(F.col("item.item").alias(key), pieces.alias("__pieces")).where(F.col("__pieces") > PIECES_PER_SHARE / 2))
+
+
+def join_spreading_hot_keys(left: DataFrame, right: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``left JOIN right USING (key)``, inner or left, for a ``left`` side with a few very frequent keys.
+
+    The rows of a hot key are dealt into pieces by a hash of ``spread_by``, a column that differs among
+    them, and the right rows of that key are repeated once for each piece. All other keys are joined as
+    usual. Rows without a key match nothing and are spread as well. Unlike the splitting of skewed
+    partitions at run time this also helps when a hot partition is below the size Spark splits at.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can spread the keys of the left side")
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = materialize(hot_keys(left, key, parts)).select(F.col(key).alias("__hot"), "__pieces")
+    hot = F.broadcast(hot)  # at most two rows for each shuffle partition
+
+    def with_pieces(df: DataFrame) -> DataFrame:
+        return df.join(hot, df[key] == hot["__hot"], "left").drop("__hot")
+
+    pieces = F.when(F.col(key).isNull(), PIECES_PER_SHARE * parts).otherwise(F.coalesce("__pieces", F.lit(1)))
+    dealt = with_pieces(left).withColumn("__piece", F.pmod(F.xxhash64(spread_by), pieces).cast("int")).drop("__pieces")
+    repeated = (with_pieces(right.where(F.col(key).isNotNull()))
+                .withColumn("__piece", F.explode(F.sequence(F.lit(0), F.coalesce("__pieces", F.lit(1)) - 1))).drop("__pieces"))
+    return dealt.join(repeated, [key, "__piece"], how).drop("__piece")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import is_valid_email
@@ -105,13 +105,22 @@ def check_not_null_proportion(df: DataFrame, at_least: float = 0.95,
     return shares.where(F.col("not_null_proportion") < F.lit(float(at_least)))
 
 
+def malformed_email(column: str = "email") -> Column:
+    """Whether an email is present but does not match the checked shape as a whole."""
+    return F.col(column).isNotNull() & ~is_valid_email(column)
+
+
 def check_email_format(df: DataFrame, key: str = "customer_id", column: str = "email") -> DataFrame:
     """Rows whose email is present but does not match the checked shape as a whole."""
-    return df.where(F.col(column).isNotNull() & ~is_valid_email(column)).select(key, column)
+    return df.where(malformed_email(column)).select(key, column)
+
+
+def unpaid_order() -> Column:
+    """Whether an order's status is present and not exactly 'cancelled', and its total at most 0."""
+    return (F.col("order_status").isNotNull() & (F.col("order_status") != "cancelled")
+            & F.col("order_total").isNotNull() & (F.col("order_total") <= 0))
 
 
 def check_order_total(fact: DataFrame) -> DataFrame:
     """Non-cancelled orders (status present and not exactly 'cancelled') with a total at most 0."""
-    return fact.where(F.col("order_status").isNotNull() & (F.col("order_status") != "cancelled")
-                      & F.col("order_total").isNotNull() & (F.col("order_total") <= 0)
-                      ).select("order_id", "order_status", "order_total")
+    return fact.where(unpaid_order()).select("order_id", "order_status", "order_total")

@@ -1,13 +1,13 @@
 """The warehouse's bound data checks and the jobs that run them.
 
 :data:`BINDINGS` lists the 54 checks bound to sources, staging models and marts. The suite runs
-them as one Spark plan: not-null checks of a table share one aggregate (one scan), the key-level
+them as one Spark plan: the row-level checks of a table share one aggregate (one scan), the key-level
 checks aggregate before they compare, and only the 54-row summary reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import CUSTOMER_SEGMENTS, ORDER_STATUSES, PRICE_TIERS
@@ -87,38 +87,42 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _failures(column: str | None, check: str, accepted: list | None) -> Column:
+    """Aggregate that counts the failures of a check which looks at one row at a time."""
+    if check == "not_null":
+        return F.count_if(F.col(column).isNull())
+    if check == "accepted_values":  # one failure for each value, however many rows hold it
+        return F.count_distinct(F.when(~F.col(column).isin(accepted), F.col(column)))
+    if check == "email_format":
+        return F.count_if(quality.malformed_email())
+    if check == "order_total":
+        return F.count_if(quality.unpaid_order())
+    raise ValueError(f"unknown check {check!r}")
+
+
 def run_checks(tables: dict[str, DataFrame], bindings: list[tuple] = BINDINGS) -> DataFrame:
     """Run ``bindings`` over ``tables``: ``table_name, column_name, check, failures, status``.
 
-    ``failures`` is the number of rows the check's own query returns.
+    ``failures`` is the number of rows the check's own query returns. All checks of a table that look
+    at one row at a time share one scan; unique keys and relationships group the table by their key.
     """
     parts = []
-    not_null: dict[str, list[str]] = {}
+    by_row: dict[str, list[tuple[str | None, str, Column]]] = {}
     for table, column, check, arg in bindings:
         df = tables[table]
-        if check == "not_null":
-            not_null.setdefault(table, []).append(column)
-        elif check == "unique":
+        if check == "unique":
             parts.append(_row(table, column, check, _count(quality.check_unique(df, table, column))))
-        elif check == "accepted_values":
-            parts.append(_row(table, column, check,
-                              _count(quality.check_accepted_values(df, table, column, arg))))
         elif check == "relationships":
             parent, field = arg
             parts.append(_row(table, column, check, quality.count_orphans(df, column, tables[parent], field)))
-        elif check == "email_format":
-            parts.append(_row(table, None, check, _count(quality.check_email_format(df))))
-        elif check == "order_total":
-            parts.append(_row(table, None, check, _count(quality.check_order_total(df))))
         else:
-            raise ValueError(f"unknown check {check!r}")
-    for table, columns in not_null.items():
-        df = tables[table]
-        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(columns)])
-        parts.append(agg.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.lit("not_null").alias("check"), F.col(f"__n{i}").cast("bigint").alias("failures"))
-            for i, c in enumerate(columns)])).alias("r")).select("r.*"))
+            by_row.setdefault(table, []).append((column, check, _failures(column, check, arg)))
+    for table, found in by_row.items():
+        counts = tables[table].agg(*[failures.alias(f"__n{i}") for i, (_, _, failures) in enumerate(found)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).cast("string").alias("column_name"),
+                     F.lit(check).alias("check"), F.col(f"__n{i}").cast("bigint").alias("failures"))
+            for i, (column, check, _) in enumerate(found)]))))
     out = quality.union_all(parts)
     return out.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL"))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from martkit.functions.columns import run_timestamp
+from martkit.operators.joins import join_spreading_hot_keys
 from martkit.plans import builds, migration_jobs, models
 from martkit.plans.history_jobs import history_backfill
 from martkit.plans.upsert_jobs import VERSION_ORDER, merge_latest
 from martkit.session import job_root, resolve_run_ts
 from martkit.sources.sinks import layer_path, read_table, write_table
-from martkit.sources.tables import read_source
+from martkit.sources.tables import read_source, read_sources
 
 PERIOD = ["order_year", "order_month"]
 VERSION_COLUMNS = ["customer_name", "email", "city", "region_code", "valid_from"]
@@ -123,3 +124,16 @@ def order_versions_build(spark: SparkSession, source_root: str, root: str | None
     undated = orders.groupBy("order_id").agg(F.max("updated_at").alias("at")).where("at IS NULL").select("order_id")
     write_table(undated, layer_path(root, builds.SNAPSHOT_SCHEMA, "orders_without_version"))
     return read_table(spark, path)
+
+
+def order_contacts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every order with its customer's name, email and region, to contact buyers about their orders.
+
+    An order of an unknown customer, or of none, has nulls there. House accounts that place a large
+    share of all orders are spread over many tasks.
+    """
+    s = read_sources(spark, source_root, ("customers", "retail_orders"))
+    orders = s["retail_orders"].select("order_id", "customer_id", "order_date", "order_status", "order_total")
+    customers = s["customers"].select("customer_id", "customer_name", "email", "region_code")
+    return (join_spreading_hot_keys(orders, customers, "customer_id", "order_id", "left")
+            .select(*orders.columns, "customer_name", "email", "region_code"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import models
 from martkit.operators import validation
+from martkit.operators.joins import hot_keys, join_spreading_hot_keys
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,3 +69,23 @@ def test_metrics_and_quarantine_exact_under_skew(skewed):
     assert hot["total_orders"] == 10_000
     classified = validation.classify_orders(orders, customers)
     assert validation.quarantined(classified).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_is_exact_and_even(spark, skewed, how):
+    customers, orders = skewed
+    # Made-up extra rows: orders without a customer, of an unknown one, and a repeated hot customer.
+    nulls = orders.limit(3000).withColumn("customer_id", F.lit(None).cast("bigint"))
+    orders = orders.unionByName(nulls).unionByName(orders.limit(5).withColumn("customer_id", F.lit(-1).cast("bigint")))
+    customers = customers.unionByName(customers.where("customer_id = 0").withColumn("customer_name", F.lit("twin")))
+    joined = join_spreading_hot_keys(orders, customers, "customer_id", "order_id", how)
+    plain = orders.join(customers, "customer_id", how)
+    assert joined.columns == plain.columns
+    assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+    assert {r.customer_id for r in hot_keys(orders, "customer_id", 16).collect()} == {0}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = sorted(r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 16 and sizes[-1] < 2 * sizes[8]

@@ -54,6 +54,7 @@ JOBS = {
     "monthly_net_sales": order_reports.monthly_net_sales,
     "customer_cohort_retention": order_reports.customer_cohort_retention,
     "order_versions_build": order_reports.order_versions_build,
+    "order_contacts": order_reports.order_contacts,
     "customer_segment_moves": sales_reports.customer_segment_moves,
     "region_sales_trend": sales_reports.region_sales_trend,
     "lakehouse_ddl": migration_jobs.lakehouse_ddl,
