@@ -100,11 +100,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     tables = []
     for n in range(1, LONGEST_RUN + 1):
         row: dict[str, int] = {}
-        held = [(row.setdefault(run, len(row)), i) for word, i in words.items() for run in runs(word, n)]
-        total = np.zeros((len(row), len(languages)))
-        if held:
-            at, word = np.array(held).T
-            np.add.at(total, at, counts[word])
+        held = [runs(word, n) for word in words]
+        at = np.fromiter((row.setdefault(run, len(row)) for own in held for run in own), np.int64)
+        word = np.repeat(np.arange(len(held)), [len(own) for own in held])
+        total = np.stack([np.bincount(at, counts[word, i], len(row)) for i in range(len(languages))], 1)
         tables.append(Table.of(row, total))
     return LanguageModel(languages, Table.of(words, counts), tables)
 
