@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.hashing import hash_all, id_and_text, small_batches
-from martkit.llm.linking import (connected_components, meetings, shared_keys, spanning_links,
+from martkit.llm.linking import (connected_components, meetings, shared_keys, shuffle_parts, spanning_links,
                                  verified_links)
 from martkit.session import materialize
 
@@ -17,6 +17,8 @@ EDITS = 2
 # The shorter of two lines must have so many characters for the full number of edits, and so many for
 # one edit; still shorter lines must be equal, as an edit would change too much of them.
 LEAST_CHARS, LEAST_CHARS_ONE_EDIT = 32, 16
+# Lines below this length are looked up by two segments together, as one alone is soon shared by chance.
+LONG_CHARS = 64
 # Lines compared in one task at a time; a larger group is dealt into blocks.
 BLOCK_LINES = 3000
 
@@ -25,10 +27,10 @@ def lines_of(text: bytes) -> list[str]:
     return text.decode().split("\n")
 
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and size of edits + 1 segments of a line, of almost equal size."""
-    size, longer = divmod(length, edits + 1)
-    sizes = [size + (i > edits - longer) for i in range(edits + 1)]
+def segments(length: int, count: int) -> list[tuple[int, int]]:
+    """Start and size of ``count`` segments of a line, of almost equal size."""
+    size, longer = divmod(length, count)
+    sizes = [size + (i >= count - longer) for i in range(count)]
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
@@ -42,27 +44,43 @@ def probes(length: int, edits: int) -> list[tuple[int, int, int, int, int]]:
 
     Of two lines within ``edits``, the longer one holds a whole segment of the shorter one, shifted
     by no more than the edits before it and the edits after it allow. The seed names the shorter
-    line's length and the segment. Where one edit is allowed, two of three segments are looked up
-    together, since half of a short line alone is often shared by chance.
+    line's length and the segments. Short lines are cut into one segment more, so that two of them are
+    whole, and these are looked up together: what chance lets two lines share falls with its length,
+    while the number of lines grows with the data.
     """
     out = set()
     for shorter in range(max(length - edits, 1), length + 1):
         extra, allowed = length - shorter, edits_allowed(shorter, edits)
         if not allowed or extra > allowed:
             continue
-        if allowed == 1:
-            parts = segments(shorter, 2)
-            for changed in range(3):
-                (a, n), (b, m) = ((start + extra * (i > changed), size) for i, (start, size) in enumerate(parts) if i != changed)
-                out.add((shorter * (edits + 2) + changed, a, a + n, b, b + m))
+        if shorter < LONG_CHARS:
+            parts = segments(shorter, allowed + 2)
+            for i, j, s, t in whole_pairs(allowed, extra):
+                (a, n), (b, m) = parts[i], parts[j]
+                if 0 <= a + s and a + s + n <= b + t and b + t + m <= length:
+                    out.add(((shorter * (edits + 2) + i) * (edits + 2) + j, a + s, a + s + n, b + t, b + t + m))
             continue
-        for i, (start, size) in enumerate(segments(shorter, allowed)):
+        for i, (start, size) in enumerate(segments(shorter, allowed + 1)):
             left, right = max(-i, extra - (allowed - i)), min(i, extra + (allowed - i))
-            out |= {(shorter * (edits + 2) + i, start + s, start + s + size, 0, 0)
+            out |= {((shorter * (edits + 2) + i) * (edits + 2) + i, start + s, start + s + size, 0, 0)
                     for s in range(left, right + 1) if 0 <= start + s <= length - size}
     return sorted(out)
 
 
+def whole_pairs(edits: int, extra: int) -> set[tuple[int, int, int, int]]:
+    """``(i, j, shift of i, shift of j)`` of the first two whole ones among edits + 2 segments.
+
+    Each segment before them and between them has an edit, and the edits left over may lie anywhere; all
+    edits together make the line ``extra`` characters longer.
+    """
+    return {(i, j, s, t)
+            for i in range(edits + 1) for j in range(i + 1, edits + 2)
+            for before in range(i, edits + 1) for between in range(j - i - 1, edits - before + 1)
+            if (i or not before) and (j > i + 1 or not between)
+            for s in range(-before, before + 1) for t in range(s - between, s + between + 1)
+            if abs(extra - t) <= edits - before - between}
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether two strings are at most ``edits`` insertions, deletions or replacements apart.
 
@@ -98,6 +116,58 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
+def letter_counts(lines: list[str]) -> np.ndarray:
+    """How often each of 16 classes of characters occurs in a line, modulo 16, in one 64-bit value."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) & 15
+    counts = np.bincount(np.repeat(np.arange(len(lines)) * 16, sizes) + letters, minlength=16 * len(lines))
+    halves = (counts & 15).astype(np.uint8).reshape(-1, 8, 2)
+    return (halves[:, :, 0] | halves[:, :, 1] << 4).view(np.int64).ravel()
+
+
+def maybe_near(letters: np.ndarray, chars: np.ndarray, edits: int) -> np.ndarray:
+    """Which lines have another one within ``edits``, as far as lengths and :func:`letter_counts` tell.
+
+    An edit changes the count of two classes at most, by one, so no line that has one is missed.
+    """
+    packed = np.ascontiguousarray(letters).view(np.uint8).reshape(-1, 8)
+    counts = np.concatenate([packed & 15, packed >> 4], 1)
+    found, step = np.zeros(len(counts), bool), max(1, 200_000 // max(1, len(counts)))
+    for start in range(0, len(counts), step):
+        some = slice(start, start + step)
+        apart = (counts[some, None] - counts) & 15
+        near = np.minimum(apart, 16 - apart).sum(2, dtype=np.uint8) <= 2 * edits
+        found[some] = (near & (np.abs(chars[some, None] - chars) <= edits)).sum(1) > 1
+    return found
+
+
+def _likely(met: DataFrame, edits: int) -> DataFrame:
+    """The lines of each meeting that may have a near copy there; no text is needed to tell."""
+    def choose(batches):
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            keys = np.stack([table.column(k).to_numpy() for k in ("component", "i", "j")])
+            cuts = np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1]
+            yield from chosen(table.slice(0, cuts[-1]), cuts)
+            waiting = table.slice(cuts[-1]).to_batches()  # the last meeting may go on
+        if waiting:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            yield from chosen(table, np.array([0, len(table)]))
+
+    def chosen(table, cuts):
+        letters, chars = table.column("letters").to_numpy(), table.column("chars").to_numpy()
+        found = [maybe_near(letters[a:b], chars[a:b], edits) for a, b in zip(cuts, cuts[1:], strict=False)]
+        if found:
+            yield from table.filter(pa.array(np.concatenate(found))).to_batches()
+
+    keys = ["component", "i", "j"]
+    met = met.select(*keys, "item", "doc_id", "line", "letters", "chars")
+    return (met.repartition(shuffle_parts(met), *keys).sortWithinPartitions(*keys)
+            .mapInArrow(choose, "component long, i int, j int, item long, doc_id long, line int, letters long, chars int"))
+
+
 def _links_of(edits: int):
     def links_of(items, contents):
         lines = dict(zip(items, contents, strict=True))
@@ -150,14 +220,15 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
             yield np.array(keys, np.uint64), np.repeat(ids, owners)
 
     def occurrences(batches):
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=2 << 20):
             found = [[(i, x) for i, line in enumerate(lines_of(t)) if (x := line.strip())] for t in batch.column("text").to_pylist()]
             sizes = [len(x) for x in found]
-            flat = [x for own in found for x in own]
+            at, lines = [i for own in found for i, _ in own], [x for own in found for _, x in own]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes), pa.int64()),
-                 pa.array([i for i, _ in flat], pa.int32()), pa.array(hash_all([x for _, x in flat]).view(np.int64)),
-                 pa.array([len(x) for _, x in flat], pa.int32())], ["doc_id", "line", "line_id", "chars"])
+                 pa.array(at, pa.int32()), pa.array(hash_all(lines).view(np.int64)),
+                 pa.array([len(x) for x in lines], pa.int32()), pa.array(letter_counts(lines))],
+                ["doc_id", "line", "line_id", "chars", "letters"])
 
     def pick(batches):
         for batch in small_batches(batches):
@@ -181,11 +252,16 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "do
                                               pa.array(kept, pa.string()), batch.column("own")], ["doc_id", "n_lines", "removed", "text", "own"])
 
     known = texts.where("doc_id IS NOT NULL")
-    rows = materialize(known.mapInArrow(occurrences, "doc_id long, line int, line_id long, chars int"))
-    groups = materialize(connected_components(shared_keys(known, keys_of), "owner", "first"))
-    members = (rows.join(groups, rows.line_id == groups.item).groupBy("item", "component")
-               .agg(F.min(F.struct("doc_id", "line")).alias("at"), F.lit(1).alias("weight")))
-    wanted = (meetings(members, BLOCK_LINES).select("at.doc_id", F.struct("component", "i", "j", "item", "at.line").alias("w"))
+    rows = materialize(known.mapInArrow(occurrences, "doc_id long, line int, line_id long, chars int, letters long"))
+    # Lines that share a key meet where its smallest holder is. Following such chance links further would
+    # join ever more lines into one group as the data grow.
+    links = materialize(shared_keys(known, keys_of, direct=True).distinct())
+    groups = links.select(F.col("owner").alias("item"), F.col("first").alias("component")).unionByName(
+        links.select(F.col("first").alias("item"), F.col("first").alias("component")).distinct())
+    places = (rows.groupBy(F.col("line_id").alias("item")).agg(F.min(F.struct("doc_id", "line", "letters", "chars")).alias("at"))
+              .select("item", "at.*"))
+    members = places.join(groups, "item").withColumn("weight", F.lit(1))
+    wanted = (_likely(meetings(members, BLOCK_LINES), edits).select("doc_id", F.struct("component", "i", "j", "item", "line").alias("w"))
               .groupBy("doc_id").agg(F.collect_list("w").alias("wanted")))
     met = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         pick, "component long, i int, j int, item long, content string")

@@ -29,14 +29,15 @@ def shuffle_parts(df: DataFrame) -> int:
 
 
 def shared_keys(items: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
-                with_keys: bool = False) -> DataFrame:
+                with_keys: bool = False, direct: bool = False) -> DataFrame:
     """Link the holders of each key to its smallest holder.
 
     ``keys_of`` turns an Arrow batch of ``items`` into pairs of arrays: 64-bit keys and the 64-bit
     ids of the items that hold them. Returns ``owner, first`` once for each two linked items of a
     task, or, ``with_keys``, one row ``owner, keys`` for each item that shares any: the keys (packed 64-bit
     values) that a smaller item holds too. Keys that several items of one batch hold are reduced to the smallest holder
-    before the shuffle, so a very frequent key sends one row for each batch, not for each holder.
+    before the shuffle, so a very frequent key sends one row for each batch, not for each holder. Its holders are
+    then linked through one another; ``direct`` sends them all and links each to the smallest of all.
     The shuffle deals keys evenly by value; a task holds one such share, so
     ``spark.sql.shuffle.partitions`` should grow with the data.
     """
@@ -48,6 +49,8 @@ def shared_keys(items: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[t
                 if not len(keys):
                     continue
                 keys, owners, firsts, new = _by_key(keys, owners)
+                if direct:
+                    firsts, new = owners, np.ones(len(keys), bool)
                 part = ((keys[new] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
                 key, owner = keys[new], owners[new]

@@ -1,9 +1,12 @@
+import collections
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from martkit.llm.line_dedup import remove_repeated_lines, within
+from martkit.llm.line_dedup import (EDITS, edits_allowed, letter_counts, maybe_near, probes, remove_repeated_lines,
+                                    within)
 
 
 def distance(a, b):
@@ -82,3 +85,47 @@ def test_no_rows_repeated_rows_and_missing_ids(spark):
     rows = [(None, "a line"), (1, "a line"), (2, "a line\nanother")]
     assert sorted(map(str, ((r.doc_id, r.text) for r in remove_repeated_lines(spark.createDataFrame(rows, schema)).collect()))) == [
         "(1, 'a line')", "(2, 'another')", "(None, 'a line')"]
+
+
+def keys_of(line):
+    return {(seed, line[a:b] + line[c:d]) for seed, a, b, c, d in probes(len(line), EDITS)}
+
+
+def test_lines_within_the_edits_share_a_key():
+    rng = random.Random(12)
+    for _ in range(20_000):
+        a = "".join(rng.choices("abcdefghijklmnop"[:rng.choice([2, 16])], k=rng.randrange(14, 80)))
+        b = edited(rng, a, rng.choice([1, 2]))
+        allowed = edits_allowed(min(len(a), len(b)), EDITS)
+        if allowed and within(a, b, allowed):
+            assert keys_of(a) & keys_of(b), (a, b)
+
+
+def test_few_unlike_lines_of_common_words_share_a_key():
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 6))) for _ in range(30)]
+    lines = {" ".join(rng.choices(words, k=20))[:rng.randrange(32, 60)].strip() for _ in range(30_000)}
+    holders = collections.Counter(key for line in lines for key in keys_of(line))
+    assert sum(n * (n - 1) // 2 for n in holders.values()) < len(lines) / 10
+
+
+def test_holders_of_a_key_in_many_batches_are_compared_with_each_other(spark):
+    # All lines share their middle, and the two alike are never the first to hold it.
+    rng, middle = random.Random(14), "".join(random.Random(15).choices("abcdefgh", k=60))
+    ends = ["".join(rng.choices("ijklmnop", k=60)) for _ in range(60)]
+    texts = [e[:30] + middle + e[30:] for e in ends] + [e[:30] + middle + e[30:-1] + "z" for e in ends]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12)
+    found = {r.doc_id: [x.kept_in for x in r.removed] for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: [i - 60] if i >= 60 else [] for i in range(120)}
+
+
+def test_letter_counts_keep_every_near_copy_and_few_others():
+    rng = random.Random(16)
+    lines = ["".join(rng.choices("abcdefghijklmnop é", k=rng.randrange(60, 70))) for _ in range(400)]
+    near = [edited(rng, x, 2) for x in lines[:40]]
+
+    def found(some):
+        return maybe_near(letter_counts(some), np.array([len(x) for x in some]), 2)
+
+    assert found(lines + near)[[*range(40), *range(400, 440)]].all()
+    assert found(lines).sum() < 20
