@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from martkit.llm.hashing import id_and_text, small_batches
+from martkit.llm.hashing import hash_all, id_and_text, small_batches
 
 # The bound of the model: about so many labelled texts of each language are learned from.
 TRAINING_TEXTS = 1500
@@ -35,16 +37,25 @@ def runs(word: bytes, n: int) -> list[str]:
 
 @dataclass
 class Table:
-    """Log frequency in each language of many strings: a row number for each string, and the rows."""
+    """Log frequency in each language of many strings: the strings' hashes in order, and a row for each."""
 
-    row: dict[bytes, int] | dict[str, int]
+    known: np.ndarray
     logs: np.ndarray
 
     @classmethod
-    def of(cls, row: dict, counts: np.ndarray) -> Table:
+    def of(cls, known: np.ndarray, counts: np.ndarray) -> Table:
         counts = counts + 0.1
         logs = np.log(counts / counts.sum(0))
-        return cls(row, (logs - logs.mean(1, keepdims=True)).astype(np.float32))
+        return cls(known, (logs - logs.mean(1, keepdims=True)).astype(np.float32))
+
+    @cached_property
+    def row(self) -> dict[int, int]:
+        """The row of each hash; made where texts are read, so that it is neither sent nor held elsewhere."""
+        return {known: i for i, known in enumerate(self.known.tolist())}
+
+    def rows(self, strings: list) -> list[int]:
+        """The rows of those strings that are known."""
+        return [at for x in strings if (at := self.row.get(xxh3_64_intdigest(x))) is not None]
 
 
 @dataclass
@@ -57,11 +68,11 @@ class LanguageModel:
 
     def score(self, word: bytes) -> np.ndarray:
         """Log frequency of the word in each language; of its longest known runs if it is new."""
-        if (at := self.words.row.get(word)) is not None:
-            return self.words.logs[at]
+        if found := self.words.rows([word]):
+            return self.words.logs[found[0]]
         for n in range(LONGEST_RUN, 0, -1):
             table = self.runs[n - 1]
-            if found := [table.row[r] for r in runs(word, n) if r in table.row]:
+            if found := table.rows(runs(word, n)):
                 return table.logs[found].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
@@ -76,7 +87,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], Table({}, np.zeros((0, 0))), [])
+        return LanguageModel([], Table(np.empty(0, np.uint64), np.zeros((0, 0))), [])
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TRAINING_TEXTS / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -94,18 +105,23 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                .mapInArrow(count, "lang string, word binary, n long")
                .groupBy("word").pivot("lang", sorted(sizes)).agg(F.sum("n")).na.fill(0))
     languages = sorted(sizes)
-    learned = counted.toArrow().sort_by("word")
+    learned = counted.toArrow()
     counts = np.stack([learned.column(i + 1).to_numpy() for i in range(len(languages))], 1).astype(float)
-    words = {word: i for i, word in enumerate(learned.column("word").to_pylist())}
-    tables = []
-    for n in range(1, LONGEST_RUN + 1):
-        row: dict[str, int] = {}
-        held = [runs(word, n) for word in words]
-        at = np.fromiter((row.setdefault(run, len(row)) for own in held for run in own), np.int64)
-        word = np.repeat(np.arange(len(held)), [len(own) for own in held])
-        total = np.stack([np.bincount(at, counts[word, i], len(row)) for i in range(len(languages))], 1)
-        tables.append(Table.of(row, total))
-    return LanguageModel(languages, Table.of(words, counts), tables)
+
+    def table(parts_of) -> Table:
+        """Counts of the parts of all words. Only hashes are held, and the strings of a few words at a time."""
+        hashes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for batch in learned.column("word").chunks:
+            for start in range(0, len(batch), 10_000):
+                parts = [parts_of(word) for word in batch.slice(start, 10_000).to_pylist()]
+                hashes.append(hash_all([part for own in parts for part in own]))
+                sizes.append(np.array([len(own) for own in parts]))
+        known, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        word = np.repeat(np.arange(len(counts)), np.concatenate(sizes))
+        return Table.of(known, np.stack([np.bincount(at, counts[word, i], len(known)) for i in range(len(languages))], 1))
+
+    return LanguageModel(languages, table(lambda word: [word]),
+                         [table(lambda word, n=n: runs(word, n)) for n in range(1, LONGEST_RUN + 1)])
 
 
 class _Scores(dict):

@@ -1,3 +1,6 @@
+import random
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -45,3 +48,17 @@ def test_scores_equal_a_plain_count_of_words_and_character_runs(spark):
                         if (found := logs(r, lambda text, n=n: [r for w in words_of(text) for r in runs(w, n)])) is not None]
                 expected = np.mean(held, 0) if held else None
         assert np.allclose(model.score(word.encode()), expected, atol=1e-5), word
+
+
+def test_training_holds_few_strings_at_a_time(spark):
+    rng = random.Random(5)
+    texts = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(500)), "en") for _ in range(80)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    tracemalloc.start()
+    try:
+        model = train(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.words.logs) > 39_000
+    assert peak < 50e6, peak
