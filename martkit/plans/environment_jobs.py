@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import reconcile
@@ -82,20 +82,33 @@ def differing_values(legacy: DataFrame, lakehouse: DataFrame, row_id: list[str])
     """``column_name, legacy_only, lakehouse_only``: values of each column that only one side has.
 
     A value belongs to its row's id; equal pairs of id and value cancel one to one, and nulls equal
-    each other. Rows that are equal as a whole cancel first, so only changed rows are taken apart.
+    each other. One pass sums up the pairs of each column by 64-bit checksums, whatever their order; pairs
+    are moved and counted only for the columns whose sums differ.
     """
     columns = [c for c in legacy.columns if c != "loaded_at"]
     rows = (legacy.select(*columns, F.lit(1).alias("side"))
-            .unionByName(lakehouse.select(*columns, F.lit(-1).alias("side")))
-            .groupBy(*columns).agg(F.sum("side").alias("surplus")).where("surplus != 0"))
-    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    pairs = (rows.select(F.struct(*row_id).alias("row_id"), "surplus", F.explode(values).alias("v"))
-             .groupBy("row_id", "v.column_name", "v.value").agg(F.sum("surplus").alias("surplus")))
-    found = pairs.groupBy("column_name").agg(
-        F.sum(F.greatest("surplus", F.lit(0))).alias("legacy_only"),
-        F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("lakehouse_only"))
-    names = legacy.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(found, "column_name", "left").na.fill(0, ["legacy_only", "lakehouse_only"])
+            .unionByName(lakehouse.select(*columns, F.lit(-1).alias("side"))))
+
+    def checksum(*names):
+        # A hash skips nulls, so whether a value is there goes in beside it.
+        return F.xxhash64(*[x for c in names for x in (F.col(c).isNull(), F.col(c))])
+
+    def cancels(c):
+        # Repeated pairs count, so checksums are added up, in halves. A sum that overflows is null: not known to cancel.
+        pair = checksum(*row_id, c)
+        halves = pair.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(pair, 32)
+        return F.coalesce(reduce(Column.__and__, [F.try_sum(half * F.col("side")) == 0 for half in halves]), F.lit(False))
+
+    equal = rows.agg(*[cancels(c).alias(c) for c in columns]).first()
+
+    def counted(c):
+        pairs = rows.groupBy(*dict.fromkeys([*row_id, c])).agg(F.sum("side").alias("surplus"))
+        return pairs.agg(*[F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).alias(name) for name, n in (
+            ("legacy_only", F.col("surplus")), ("lakehouse_only", -F.col("surplus")))]).select(F.lit(c).alias("column_name"), "*")
+
+    same = legacy.sparkSession.createDataFrame([(c, 0, 0) for c in columns if equal[c]],
+                                               "column_name string, legacy_only long, lakehouse_only long")
+    return reduce(DataFrame.unionByName, [counted(c) for c in columns if not equal[c]], same)
 
 
 def marts_content_compare(spark: SparkSession, source_root: str, legacy: Environment | None = None,

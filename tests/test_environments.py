@@ -43,6 +43,20 @@ def test_equal_values_cancel_one_to_one(spark):
     assert got == {"id": (1, 1), "a": (1, 1), "b": (1, 1)}
 
 
+def test_columns_without_differences_are_not_moved(spark, out_dir):
+    for name, b in (("old", "'N/A'"), ("new", "cast(id AS string)")):
+        spark.range(100).selectExpr("id % 50 AS id", "cast(id AS string) AS steady", f"{b} AS b").write.parquet(f"{out_dir}/{name}")
+    found = environment_jobs.differing_values(*[spark.read.parquet(f"{out_dir}/{name}") for name in ("old", "new")], ["id"])
+    assert {tuple(r) for r in found.collect()} == {("id", 0, 0), ("steady", 0, 0), ("b", 100, 100)}
+    assert "steady#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_pairs_count(spark):
+    old = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "id int, a string")
+    new = spark.createDataFrame([(1, "y"), (1, "y"), (2, None)], "id int, a string")
+    assert {tuple(r) for r in environment_jobs.differing_values(old, new, ["id"]).collect()} == {("id", 0, 0), ("a", 2, 2)}
+
+
 def test_a_bad_category_leaves_both_lookups(spark, odd, out_dir):
     before = builds.seed_load(spark, odd, out_dir).collect()
     raw = f"{out_dir}/raw"
