@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.columns import customer_segment, run_timestamp
-from martkit.plans.builds import FACT_ORDERS_COLUMNS
+from martkit.functions.columns import customer_segment, date_parts, run_timestamp
 from martkit.plans.history_store import moment
-from martkit.plans.models import MONEY_TOTAL, fact_orders, period_sales
-from martkit.plans.upsert_jobs import VERSION_ORDER, merge_latest
+from martkit.plans.models import MONEY_TOTAL, ORDER_COLUMNS, fact_orders, period_sales
+from martkit.plans.upsert_jobs import VERSION_ORDER
 from martkit.session import job_root, materialize, resolve_run_ts
 from martkit.sources.months import MONTH, MonthTable
 from martkit.sources.tables import ORDERS_SCHEMA, read_source
@@ -41,22 +40,24 @@ def sales_table(spark: SparkSession, root: str) -> MonthTable:
                       ("fact_load",))
 
 
-def changed_orders(table: MonthTable, batch: DataFrame, loaded_at) -> DataFrame:
-    """The orders of ``batch`` that are new or beat their stored version: the new fact row, with ``existed``
-    and the month ``old`` of the stored one.
+def changed_orders(table: MonthTable, batch: DataFrame) -> DataFrame:
+    """The orders of ``batch`` that are new or beat their stored version: the new version and its month, with
+    ``existed`` and the month ``old`` of the stored one.
 
-    Only the order ids of the fact are read to find the months that hold an order of the batch, and only
-    those months are read further.
+    Only the order ids of the fact are read to find its orders that the batch has too and their months, and
+    only those months are read further. Orders are grouped by id once, without the columns derived from others.
     """
-    incoming = materialize(merge_latest(None, batch, loaded_at))
-    ids = incoming.select("order_id")
-    held = table.read().select("order_id", *MONTH).join(ids, "order_id", "left_semi").select(*MONTH).distinct().collect()
-    stored = table.read([tuple(r) for r in held]).join(ids, "order_id", "left_semi")
+    incoming = materialize(batch.select(*ORDER_COLUMNS))
+    known = materialize(table.read().select("order_id", *MONTH).join(incoming.select("order_id"), "order_id", "left_semi"))
+    held = [tuple(r) for r in known.select(*MONTH).distinct().collect()]
+    stored = table.read(held).select(*ORDER_COLUMNS).join(known.select("order_id"), "order_id", "left_semi")
     rows = incoming.withColumn("stored", F.lit(0)).unionByName(stored.withColumn("stored", F.lit(1)))
     latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*FACT_ORDERS_COLUMNS, "stored"), F.struct(*VERSION_ORDER, "stored")).alias("r"),
-        F.max("stored").alias("existed"), F.max(F.when(F.col("stored") == 1, F.struct(*MONTH))).alias("old"))
-    return latest.where("r.stored = 0").select(*[f"r.{c}" for c in FACT_ORDERS_COLUMNS], (F.col("existed") == 1).alias("existed"), "old")
+        F.max(F.struct(*VERSION_ORDER, "stored")).alias("r"), F.max("stored").alias("existed"),
+        F.max(F.when(F.col("stored") == 1, F.col("order_date"))).alias("old_date"))
+    old = F.struct(*[part.alias(name) for part, name in zip(date_parts("old_date"), MONTH)])
+    return latest.where("r.stored = 0").select("order_id", "r.*", (F.col("existed") == 1).alias("existed"), old.alias("old")).select(
+        *ORDER_COLUMNS, *date_parts("order_date")[:2], "existed", "old")
 
 
 def change_report(changes: DataFrame) -> DataFrame:
@@ -73,13 +74,15 @@ def load_orders(spark: SparkSession, root: str, batch: DataFrame, run_ts=None) -
     Rows that were loaded before, or that are older than what is stored, change nothing and write nothing.
     """
     table = fact_table(spark, root)
-    changes = materialize(changed_orders(table, batch, run_timestamp(resolve_run_ts(spark, run_ts))))
+    changes = materialize(changed_orders(table, batch))
     report = materialize(change_report(changes))
     months = [(r["order_year"], r["order_month"]) for r in report.select(*MONTH).collect()]
     if not months:
         return report.withColumn("rows_after", F.lit(0).cast("long"))
-    kept = table.read(months).join(changes.select("order_id"), "order_id", "left_anti")
-    table.replace(kept.unionByName(changes.select(*FACT_ORDERS_COLUMNS)), report)
+    # Stored aside, a short list of replaced orders is known to be short, and the months are not shuffled to drop them.
+    replaced = materialize(changes.where("existed").select("order_id"))
+    kept = table.read(months).join(replaced, "order_id", "left_anti")
+    table.replace(kept.unionByName(fact_orders(changes, loaded_at=run_timestamp(resolve_run_ts(spark, run_ts)))), report)
     return table.last_report()
 
 

@@ -48,6 +48,19 @@ def test_an_order_that_changes_month_leaves_the_old_one(spark, out_dir):
         (1, 2024, 1, "Low Value"), (2, None, 1, "Medium Value")}
 
 
+def test_a_load_groups_its_orders_once(spark, odd, out_dir, monkeypatch):
+    plans = []
+
+    def recorded(df, store=order_loads.materialize):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(order_loads, "materialize", recorded)
+    order_loads.load_orders(spark, out_dir, spark.read.parquet(f"{odd}/retail_orders.parquet").limit(300))
+    grouped = [line for plan in plans for line in plan.splitlines() if "Aggregate [order_id" in line]
+    assert len(grouped) == 1 and "valid_order_total" not in grouped[0]
+
+
 def test_sales_after_any_batches_match_the_statement(spark, odd, out_dir, monkeypatch):
     for i, batch in enumerate(split(spark.read.parquet(f"{odd}/retail_orders.parquet"), 3)):
         order_loads.load_orders(spark, out_dir, batch)
