@@ -35,18 +35,24 @@ def _leaf(key: str) -> Column:
 
 
 def checksums(table: DataFrame, by: Column) -> DataFrame:
-    """``n, a, b`` for each value of ``by``: its rows and two 64-bit checksums of them."""
+    """``by, n, a, b`` for each row: the number 1 and two 64-bit checksums of the row."""
     # A hash skips nulls, so whether a value is there goes in beside it.
     values = [x for c in sorted(table.columns) for x in (F.col(c).isNull(), F.col(c))]
-    return table.groupBy(by).agg(
-        F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(F.lit(i), *values)).alias(name) for i, name in enumerate("ab")])
+    return table.select(by, F.lit(1).cast("long").alias("n"), *[F.xxhash64(F.lit(i), *values).alias(name) for i, name in enumerate("ab")])
+
+
+def _summed(rows: DataFrame, by: str | Column) -> DataFrame:
+    """``n`` and the checksums of all rows with the same ``by``."""
+    return rows.groupBy(by).agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
 
 
 def _differing(source: DataFrame, target: DataFrame, by: str) -> DataFrame:
-    """The ranges whose checksums differ or that only one side has."""
-    both = source.withColumn("side", F.lit(1)).unionByName(target.withColumn("side", F.lit(-1)))
-    return (both.groupBy(by, "n", "a", "b").agg(F.sum("side").alias("side")).where("side != 0")
-            .select(by).distinct())
+    """The ranges whose checksums differ or that only one side has.
+
+    What is equal on both sides cancels out, so one sum over both finds them.
+    """
+    both = source.unionByName(target.withColumn("n", -F.col("n")))
+    return _summed(both, by).where("n != 0 OR a != 0 OR b != 0").select(by)
 
 
 def diff_copies(source: DataFrame, target: DataFrame, key: str) -> CopyDiff:
@@ -57,11 +63,10 @@ def diff_copies(source: DataFrame, target: DataFrame, key: str) -> CopyDiff:
     text is compared exactly.
     """
     target = target.select(*source.columns)
-    leaves = [materialize(checksums(side, _leaf(key).alias("leaf"))) for side in (source, target)]
-    wide = F.shiftright("leaf", FAN_BITS).alias("wide")
-    tops = [side.groupBy(wide).agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b")) for side in leaves]
-    tops = materialize(_differing(*tops, "wide"))
-    within = [side.withColumn("wide", F.shiftright("leaf", FAN_BITS)).join(tops, "wide", "left_semi").drop("wide") for side in leaves]
+    leaves = [materialize(_summed(checksums(side, _leaf(key).alias("leaf")), "leaf")) for side in (source, target)]
+    ranges = [side.withColumn("wide", F.shiftright("leaf", FAN_BITS)) for side in leaves]
+    tops = materialize(_differing(*ranges, "wide"))
+    within = [side.join(tops, "wide", "left_semi").drop("wide") for side in ranges]
     opened = materialize(_differing(*within, "leaf"))
     first, last = opened.agg(F.min("leaf"), F.max("leaf")).first()
 

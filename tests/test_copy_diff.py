@@ -2,6 +2,7 @@
 
 import random
 
+from martkit.operators import copy_diff
 from martkit.operators.copy_diff import diff_copies
 
 SCHEMA = "id long, leaf string, side int, note string"
@@ -43,3 +44,16 @@ def test_one_changed_value_moves_few_rows(spark):
     assert diff.moved_rows < 0.01 * diff.all_rows == 2000
     assert found(diff_copies(rows, rows.repartition(5), "id")) == set()
     assert found(diff_copies(rows.limit(0), rows.limit(0), "id")) == set()
+
+
+def test_no_step_holds_more_than_one_table_of_groups(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, store=copy_diff.materialize):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(copy_diff, "materialize", recorded)
+    rows = spark.range(1000).selectExpr("id", "'a' leaf", "cast(id AS int) side", "cast(null AS string) note")
+    assert found(diff_copies(rows, rows.where("id != 7"), "id")) == {(7, "missing_in_target", None)}
+    assert max(plan.count("Aggregate [") for plan in plans) == 1
